@@ -1,0 +1,46 @@
+"""Clean tables and the daily summary against independent DuckDB statements."""
+
+import re
+
+import pytest
+
+from compare import assert_close_by_key, assert_same, duck
+from tripforge.plans import gold, silver
+from tripforge.plans.silver_sql import (
+    SILVER_FHV_SQL,
+    SILVER_FHVHV_SQL,
+    SILVER_GREEN_SQL,
+    SILVER_YELLOW_SQL,
+    YELLOW_DAILY_SUMMARY_SQL,
+)
+from tripforge.sources.feeds import FEEDS
+
+CASES = [
+    ("yellow", silver.silver_yellow, SILVER_YELLOW_SQL),
+    ("green", silver.silver_green, SILVER_GREEN_SQL),
+    ("fhv", silver.silver_fhv, SILVER_FHV_SQL),
+    ("fhvhv", silver.silver_fhvhv, SILVER_FHVHV_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_silver_matches_sql(spark, sf001, name, query, sql):
+    feed = FEEDS[name]
+    result = query(spark, sf001)
+    assert tuple(result.columns) == feed.output
+    expected = duck(sf001, sql)
+    # Trip ids hash rendered values, which the two engines print differently
+    # for some doubles; the ids are checked for shape and uniqueness instead.
+    assert_same(result, expected, [c for c in feed.output if c != feed.id_column])
+    ids = [r[0] for r in result.select(feed.id_column).collect()]
+    assert len(ids) == len(set(ids))
+    assert all(re.fullmatch(r"[0-9a-f]{32}", i) for i in ids)
+
+
+def test_daily_summary_matches_sql(spark, sf001):
+    result = gold.yellow_daily_summary(spark, sf001)
+    expected = duck(sf001, YELLOW_DAILY_SUMMARY_SQL)
+    key = ["pickup_date", "pickup_location_id", "vendor_id"]
+    rest = [c for c in result.columns if c not in key and c != "daily_zone_vendor_key"]
+    # Means that end in 5 at the third decimal may round either way.
+    assert_close_by_key(result, expected, key, rest, abs_tol=0.0100001)

@@ -71,8 +71,12 @@ def incremental_run(spark: SparkSession, feed: Feed, bronze_df: DataFrame, path:
     batch = newer_than(bronze_df, watermark, INGESTION_AT)
     if upto is not None:
         batch = batch.where(F.col(INGESTION_AT) <= F.lit(upto))
-    cleaned = with_partition(feed, clean(feed, batch))
-    return upsert(spark, path, cleaned, feed.id_column, PARTITION, feed.output)
+    # Used twice (touched months, then the merge): computed once per run.
+    cleaned = with_partition(feed, clean(feed, batch)).persist()
+    try:
+        return upsert(spark, path, cleaned, feed.id_column, PARTITION, feed.output)
+    finally:
+        cleaned.unpersist()
 
 
 def silver_incremental(spark: SparkSession, root: str, name: str, run_dir: str) -> DataFrame:

@@ -29,9 +29,7 @@ def test_silver_matches_sql(spark, sf001, name, query, sql):
     result = query(spark, sf001)
     assert tuple(result.columns) == feed.output
     expected = duck(sf001, sql)
-    # Trip ids hash rendered values, which the two engines print differently
-    # for some doubles; the ids are checked for shape and uniqueness instead.
-    assert_same(result, expected, [c for c in feed.output if c != feed.id_column])
+    assert_same(result, expected, list(feed.output))
     ids = [r[0] for r in result.select(feed.id_column).collect()]
     assert len(ids) == len(set(ids))
     assert all(re.fullmatch(r"[0-9a-f]{32}", i) for i in ids)

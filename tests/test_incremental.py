@@ -1,5 +1,8 @@
 """Load-by-load maintenance ends equal to a full rebuild, and reruns change nothing."""
 
+import contextlib
+import io
+
 import pytest
 
 from compare import assert_close_by_key
@@ -47,3 +50,22 @@ def test_fact_follows_silver(spark, sf0001):
     fact = gold.fact_fhv_trips(spark, sf0001)
     feed = FEEDS["fhv"]
     assert _rows(fact) == _rows(silver.clean_trips(spark, sf0001, "fhv").select(*feed.output))
+
+
+def test_reports_can_read_the_maintained_silver_table(spark, sf0001):
+    from tripforge.plans import reports
+    from tripforge.plans.silver import SILVER_ROOT_CONF, build_silver
+
+    planned = sorted(tuple(r) for r in reports.fhvhv_platform_daily(spark, sf0001).collect())
+    run_dir = new_run_dir(spark, "t_silver_root")
+    build_silver(spark, sf0001, "fhvhv", run_dir)
+    spark.conf.set(SILVER_ROOT_CONF, run_dir)
+    try:
+        df = reports.fhvhv_platform_daily(spark, sf0001)
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            df.explain()
+        assert "Window" not in buffer.getvalue()
+        assert sorted(tuple(r) for r in df.collect()) == planned
+    finally:
+        spark.conf.unset(SILVER_ROOT_CONF)

@@ -76,12 +76,20 @@ def refresh_daily(spark: SparkSession, silver_path: str, summary_path: str) -> i
         return 0
     watermark = high_watermark(read_summary(spark, summary_path), "max_ingestion_at")
     fresh = newer_than(spark.read.parquet(silver_path), watermark, INGESTION_AT)
+    # The touched groups are used twice (months to prune, then the semi join).
     groups = fresh.select(
         pickup_date("tpep_pickup_datetime").alias("_day"),
         F.col("PULocationID").alias("_zone"),
         F.col("VendorID").alias("_vendor"),
         F.col(PARTITION),
-    ).distinct()
+    ).distinct().persist()
+    try:
+        return _recompute_groups(spark, silver_path, summary_path, groups)
+    finally:
+        groups.unpersist()
+
+
+def _recompute_groups(spark: SparkSession, silver_path: str, summary_path: str, groups: DataFrame) -> int:
     # Calendar months touched: a short list, used to prune the silver scan.
     months = [r[0] for r in groups.select(PARTITION).distinct().collect()]
     if not months:
@@ -96,8 +104,11 @@ def refresh_daily(spark: SparkSession, silver_path: str, summary_path: str) -> i
         "_vendor": F.col("VendorID"),
     })
     affected = semi_join_null_safe(candidates, groups, ["_day", "_zone", "_vendor"])
-    recomputed = daily_summary(affected).withColumn(PARTITION, month_start("pickup_date"))
-    return upsert(spark, summary_path, recomputed, "daily_zone_vendor_key", PARTITION, SUMMARY_COLUMNS)
+    recomputed = daily_summary(affected).withColumn(PARTITION, month_start("pickup_date")).persist()
+    try:
+        return upsert(spark, summary_path, recomputed, "daily_zone_vendor_key", PARTITION, SUMMARY_COLUMNS)
+    finally:
+        recomputed.unpersist()
 
 
 def copy_to_fact(spark: SparkSession, feed: Feed, silver_path: str, fact_path: str) -> int:

@@ -69,3 +69,17 @@ def test_reports_can_read_the_maintained_silver_table(spark, sf0001):
         assert sorted(tuple(r) for r in df.collect()) == planned
     finally:
         spark.conf.unset(SILVER_ROOT_CONF)
+
+
+def test_second_refresh_is_a_no_op(spark, sf0001):
+    from tripforge.plans.refresh import refresh
+
+    run_dir = new_run_dir(spark, "t_refresh")
+    first = sorted(tuple(r) for r in refresh(spark, sf0001, run_dir).collect())
+    tables = {name: _rows(read_silver(spark, FEEDS[name], layer_path(run_dir, "silver", FEEDS[name].table)))
+              for name in ("yellow", "fhvhv")}
+    second = sorted(tuple(r) for r in refresh(spark, sf0001, run_dir).collect())
+    assert first == second
+    for name, rows in tables.items():
+        assert _rows(read_silver(spark, FEEDS[name], layer_path(run_dir, "silver", FEEDS[name].table))) == rows
+    assert len(first) == 57

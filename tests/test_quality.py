@@ -1,4 +1,7 @@
-"""Assertions: every kind can fail, warn differs from error, empty tables pass."""
+"""Assertions: every kind can fail, warn differs from error, empty tables pass.
+
+The rows here are made up for the tests.
+"""
 
 import pytest
 

@@ -23,7 +23,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
 
     Nodes are every ``src`` and ``dst``.  A node without out-edges spreads its
     rank evenly over all nodes; ranks sum to 1.  Returns ``(node, rank)``.
-    Iterates until the L1 change is below ``tol``.
+    Iterates until the L1 change is below ``tol`` and raises an error if that
+    takes more than ``max_iter`` rounds.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_weight = e.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -46,39 +47,61 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         # of 1; it is spread evenly.
         total = partial.agg(F.sum("rank")).first()[0]
         new = partial.withColumn("rank", F.col("rank") + F.lit((1.0 - total) / n))
-        if i % check_every == 0 or i == max_iter:
+        if i % check_every == 0:
             delta = (new.join(ranks.withColumnRenamed("rank", "_old"), on="node")
                         .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
             ranks = _materialize(new)
             if delta is not None and delta < tol:
-                break
+                return ranks
         else:
             ranks = new
-    return ranks
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``(a, b)``.
 
     Returns ``(node, component, component_size)`` where the component is its
-    smallest node.  Labels propagate as the minimum over neighbours until no
-    label changes.
+    smallest node.  Edges with a null end are ignored; an edge from a node to
+    itself makes the node a component of its own.
+
+    Every round rewires the links so that each node points at smaller and
+    smaller nodes of its component: first the larger neighbours of a node are
+    tied to its smallest neighbour, then the smaller ones are.  A chain of n
+    nodes needs about log n rounds, and the loop ends only when a round
+    changes nothing.
     """
-    und = _materialize(
-        edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b")).distinct())
+    edges = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    links = _materialize(edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+    before, state = None, _fingerprint(links)
+    while state != before:
+        both = links.select("node", "root").union(links.select("root", "node"))
+        links = _tie_to_smallest(both, larger=True)
+        links = _materialize(_tie_to_smallest(links, larger=False))
+        before, state = state, _fingerprint(links)
     nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node"))).distinct()
-    labels = _materialize(nodes.withColumn("component", F.col("node")))
-    for _ in range(max_iter):
-        offers = (und.join(labels.select(F.col("node").alias("a"), F.col("component").alias("_l")), on="a")
-                     .groupBy(F.col("b").alias("node")).agg(F.min("_l").alias("_m")))
-        updated = labels.join(offers, on="node", how="left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("_m"), F.col("component"))).alias("component"),
-            (F.col("_m") < F.col("component")).alias("_changed"))
-        updated = _materialize(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    labels = nodes.join(links, on="node", how="left").select(
+        "node", F.coalesce("root", "node").alias("component"))
+    sizes = _materialize(labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")))
     return labels.join(sizes, on="component").select("node", "component", "component_size")
+
+
+def _tie_to_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """Tie the larger (or the smaller) neighbours in ``(node, root)`` to the node's smallest neighbour.
+
+    The smallest neighbours are written out first, so that both join sides are
+    plain shuffles and a node with very many links is split over tasks.
+    """
+    smallest = _materialize(links.groupBy("node").agg(F.least("node", F.min("root")).alias("_least")))
+    tied = links.join(smallest, on="node")
+    if larger:
+        tied = tied.where(F.col("root") > F.col("node")).select(F.col("root").alias("node"), F.col("_least").alias("root"))
+    else:
+        tied = tied.select(F.when(F.col("root") == F.col("_least"), F.col("node")).otherwise(F.col("root")).alias("node"),
+                           F.col("_least").alias("root"))
+    return tied.distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())

@@ -52,7 +52,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0,), total: flo
         "id", sizes["source"], "size", "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part"))
     units = (rated.where((F.col("part") > TINY) & (F.col("size") > 0)).groupBy("source", "id")
              .agg(F.sum("size").alias("size"), F.first("part").alias("part")))
-    extra = stored(pivotal_rounding(stored(units, "units"), seed), "rounded")
+    extra = stored(round_large_first(stored(units, "units"), seed), "rounded")
     same = rated["id"].eqNullSafe(extra["id"]) & rated["source"].eqNullSafe(extra["source"])
     return rated.join(extra, on=same, how="left").select(
         rated["id"].alias(id_column), rated["source"].alias(source_column), "size", "source_size", "target",
@@ -81,6 +81,28 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], total: float, m
         "source", "source_size", F.least("limit", F.coalesce(F.col("open") * F.col("weight"), F.col("limit"))).alias("target"))
 
 
+def round_large_first(units: DataFrame, seed: int) -> DataFrame:
+    """Round like ``pivotal_rounding``, but units above their source's mean size before the others.
+
+    The last of the large ones may leave a source off its target by its whole
+    size.  The probabilities of the smaller ones make up for that, so what is
+    missing in the end is at most one of them.  As the large ones are off in
+    either direction alike, every unit's probability keeps its mean.
+    """
+    means = stored(units.groupBy("source").agg(F.avg("size").alias("mean")), "means")
+    sized = stored(units.join(means, on=units["source"].eqNullSafe(means["source"])).select(
+        units["source"], "id", "size", "part", (F.col("size") > F.col("mean")).alias("large")), "sized")
+    large, small = sized.where("large"), sized.where("not large")
+    first = stored(pivotal_rounding(large, seed), "large")
+    taken = first.join(large, on=first["id"].eqNullSafe(large["id"]) & first["source"].eqNullSafe(large["source"])).select(
+        large["source"], (F.col("size") * (F.col("extra") - F.col("part"))).alias("over"), F.lit(0).alias("room"))
+    room = small.select("source", F.lit(0.0).alias("over"), F.col("size").alias("room"))
+    shifts = stored(taken.union(room).groupBy("source").agg((F.sum("over") / F.sum("room")).alias("shift")), "shifts")
+    shifted = small.join(shifts, on=small["source"].eqNullSafe(shifts["source"])).select(
+        small["source"], "id", "size", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("part") - F.col("shift"))).alias("part"))
+    return first.union(pivotal_rounding(stored(shifted, "small"), seed + 1000))
+
+
 def pivotal_rounding(units: DataFrame, seed: int) -> DataFrame:
     """Round the probability ``part`` of each ``(source, id, size, part)`` to ``extra``, 0 or 1.
 

@@ -28,7 +28,7 @@ from tripforge.llm.shared import computed
 #: Contractions, words, numbers and other signs, each with a space before it, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries of each cache in a task's process; a full cache starts anew.
-CACHE = 1 << 19
+CACHE = 1 << 18
 NEVER = 1 << 62
 
 

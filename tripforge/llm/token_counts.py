@@ -29,7 +29,7 @@ from tripforge.llm.bpe import Cache, Merges, shared_file
 from tripforge.llm.shared import computed
 
 #: States of a transducer in a task's process; beyond that it is compiled anew.
-STATES = 1 << 17
+STATES = 1 << 16
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 NO_SPACE = re.compile(r"[\S\x1c-\x1f]+")
 #: Characters of a text that are looked at together.

@@ -159,7 +159,7 @@ class ByteEncoder:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def byte_encoder(ranks: bytes) -> ByteEncoder:
     """Encoder for the content of a rank file: on each line a token in Base64 and its id."""
     encoder = ByteEncoder({base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())})

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tripforge.llm.shared import SPACE, computed, stored
+from tripforge.llm.shared import SLICE, SPACE, computed, stored
 
 
 class LineRuns:
@@ -123,7 +123,7 @@ def _line_keys(min_length: int) -> Callable:
 
 def _without_lines(min_length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in (batch.slice(start, SLICE) for batch in batches for start in range(0, batch.num_rows, SLICE)):
             *others, texts, drops = rows.columns
             kept, before, dropped = [], [], []
             for text, drop in zip(texts.to_pylist(), drops.to_pylist()):

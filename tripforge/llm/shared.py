@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 import tripforge
 from tripforge.sources.tables import new_run_dir
 
+#: Rows that Python works on at a time: texts may be long, and a task has little memory beside the JVM's.
+SLICE = 256
 #: The ASCII white space that separates words.
 SPACE = " \t\n\x0b\x0c\r"
 ARROW = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary(),
@@ -61,10 +63,10 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def computed(df: DataFrame, column: str, make: Callable[[], Callable], **fields: str) -> DataFrame:
-    """Add columns that Python works out from one column, a batch at a time.
+    """Add columns that Python works out from one column, a slice at a time.
 
     ``make`` runs once in each task and returns a function that takes the list
-    of a batch's values and returns a list for each of ``fields``, whose types
+    of a slice's values and returns a list for each of ``fields``, whose types
     are the keys of ``ARROW``.  Other columns pass through as they are.
     """
     ship_package(df.sparkSession)
@@ -74,10 +76,12 @@ def computed(df: DataFrame, column: str, make: Callable[[], Callable], **fields:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for rows in batches:
-            found = compute(rows.column(place).to_pylist())
-            columns = [pa.array(values, kind) for values, kind in zip(found, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([*rows.columns, *columns], names)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                rows = batch.slice(start, SLICE)
+                found = compute(rows.column(place).to_pylist())
+                columns = [pa.array(values, kind) for values, kind in zip(found, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *columns], names)
 
     return df.mapInArrow(run, schema)
 

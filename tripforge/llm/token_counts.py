@@ -29,7 +29,7 @@ from tripforge.llm.bpe import Cache, Merges, shared_file
 from tripforge.llm.shared import computed
 
 #: States of a transducer in a task's process; beyond that it is compiled anew.
-STATES = 1 << 16
+STATES = 1 << 17
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 NO_SPACE = re.compile(r"[\S\x1c-\x1f]+")
 #: Characters of a text that are looked at together.
@@ -39,6 +39,8 @@ CHUNK = 1 << 20
 class State(dict):
     """Transitions by symbol: the next state and the change in the number of tokens."""
 
+    __slots__ = ("compiler", "end", "tokens")
+
     def __init__(self, compiler: WordTransducer, end: str, tokens: tuple[tuple[str, int], ...]):
         super().__init__()
         self.compiler, self.end, self.tokens = compiler, end, tokens
@@ -172,7 +174,7 @@ def printable_bytes() -> list[str]:
     return [chr(others.get(byte, byte)) for byte in range(256)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def token_counter(content: bytes) -> TokenCounter:
     counter = TokenCounter(content)
     gc.freeze()  # the vocabulary stays, so the garbage collector needn't go through it again and again

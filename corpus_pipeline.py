@@ -23,7 +23,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that aren't toxic by their nearest labelled examples."""
     scored = toxicity.score_toxicity(docs, read_table(spark, root, "labels"))
-    return without(docs, scored.where(F.col("score") >= toxicity.TOXIC))
+    return scored.where(F.col("score") < toxicity.TOXIC).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

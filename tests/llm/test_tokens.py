@@ -29,12 +29,13 @@ def test_encoding_equals_merging(texts):
     with open(path, "rb") as file:
         content = file.read()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
+    tokens = {i: token for token, i in ranks.items()}
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoder = bpe.byte_encoder(content)
     for text in texts:
         ids = encoder.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), repr(text[:50])
-        assert encoder.decode(ids) == text.encode()
+        assert bpe.decode(ids, tokens) == text.encode()
 
 
 def test_a_full_cache_changes_nothing(texts):

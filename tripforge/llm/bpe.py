@@ -28,7 +28,7 @@ from tripforge.llm.shared import computed
 #: Contractions, words, numbers and other signs, each with a space before it, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries of each cache in a task's process; a full cache starts anew.
-CACHE = 1 << 18
+CACHE = 1 << 17
 NEVER = 1 << 62
 
 
@@ -102,7 +102,6 @@ class ByteEncoder:
 
     def __init__(self, ids: dict[bytes, int]):
         self.ids = {token.decode("latin-1"): i for token, i in ids.items()}
-        self.bytes = {i: token for token, i in ids.items()}
         self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
         self.merges = Merges(lambda a, b: self.ids.get(a + b))
         self.matcher = ahocorasick.Automaton()
@@ -154,15 +153,21 @@ class ByteEncoder:
     def _piece(self, piece: str) -> bytes:
         return b"".join([self.packed[token] for token in self.tokens(piece.encode("utf-8", "replace").decode("latin-1"))])
 
-    def decode(self, ids: bytes) -> bytes:
-        """Bytes of a text from its packed ids."""
-        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """Bytes of a text from its packed ids and the bytes of each token."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """Tokens and ids of a rank file: on each line a token in Base64 and its id."""
+    return {base64.b64decode(token): int(i) for token, i in map(bytes.split, content.splitlines())}
 
 
 @lru_cache(maxsize=1)
 def byte_encoder(ranks: bytes) -> ByteEncoder:
-    """Encoder for the content of a rank file: on each line a token in Base64 and its id."""
-    encoder = ByteEncoder({base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())})
+    """Encoder for the content of a rank file."""
+    encoder = ByteEncoder(read_ranks(ranks))
     gc.freeze()  # the vocabulary stays, so the garbage collector needn't go through it again and again
     return encoder
 
@@ -187,8 +192,8 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_column: str = "ids") -> Data
     ranks = shared_file(docs, rank_file)
 
     def make() -> Callable:
-        decode = byte_encoder(ranks.value).decode
-        return lambda rows: [[decode(ids or b"") for ids in rows]]
+        tokens = {i: token for token, i in read_ranks(ranks.value).items()}
+        return lambda rows: [[decode(ids or b"", tokens) for ids in rows]]
 
     return computed(docs, ids_column, make, decoded="binary")
 

@@ -98,7 +98,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     kept = [f for f in docs.schema if f.name.lower() not in (text_column.lower(), "n_lines", "n_dropped")]
     schema = StructType([*kept, StructField(text_column, StringType()), StructField("n_lines", LongType()),
                          StructField("n_dropped", LongType())])
-    result = (rows.join(drops, on=id_.eqNullSafe(drops["id"]), how="left")
+    # What is dropped grows with the corpus, so it is merged with the rows at any size and never broadcast.
+    result = (rows.join(drops.hint("merge"), on=id_.eqNullSafe(drops["id"]), how="left")
               .select(*(f"c{docs.columns.index(f.name)}" for f in kept), text, "drops")
               .mapInArrow(_without_lines(min_length), schema))
     return result.select(*(c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")), "n_lines", "n_dropped")

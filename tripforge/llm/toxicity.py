@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.llm.bpe import Cache
-from tripforge.llm.shared import computed, learnable, stored
+from tripforge.llm.shared import computed, learnable
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Besides the word, terms are how it starts, in so many letters: this finds inflected and compound forms.
@@ -172,8 +172,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000, id_
 
     The index holds about ``examples`` labelled texts at most; held-out ids
     (see ``learnable``) are never among them.  How rare a term is comes from
-    all documents.  Returns one row per input row: the id column, ``score`` (0
-    to 1) and ``evidence``, the ids of the toxic examples nearest to the text.
+    all documents.  Returns the rows of ``docs`` with ``score`` (0 to 1) and
+    ``evidence``, the ids of the toxic examples nearest to the text, in place
+    of any columns of these names.  The texts are read twice, to count terms
+    and to score, but never shuffled.
     A text without telling terms, such as a null or empty one, gets the low
     score of no evidence.
     """
@@ -185,20 +187,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000, id_
     context = docs.sparkSession.sparkContext
     shared_terms = context.broadcast(terms)
 
-    def make_counts() -> Callable:
+    def make_terms() -> Callable:
         count = TermCounter(shared_terms.value).count
-        return lambda batch: [[list(count(text).items()) for text in batch]]
+        return lambda batch: [[list(count(text)) for text in batch]]
 
-    counted = stored(computed(texts, "text", make_counts, terms="map<int,int>").select("id", "terms"), "terms")
-    total = counted.count()
-    holders = counted.select(F.explode(F.map_keys("terms")).alias("term")).groupBy("term").count().collect()  # one row a term
+    total = texts.count()
+    holders = computed(texts, "text", make_terms, terms="array<long>").select(
+        F.explode("terms").alias("term")).groupBy("term").count().collect()  # one row for each chosen term
     idf = {term: math.log((total + 1) / (count + 0.5)) for term, count in holders}
     count = TermCounter(terms).count
     model = context.broadcast(ToxicityModel(sample["id"].to_pylist(), [count(text) for text in example_texts], toxic, idf))
 
     def make_scores() -> Callable:
-        score = model.value.score
-        return lambda batch: zip(*(score(dict(counts)) for counts in batch)) if batch else [[], []]
+        score, count = model.value.score, TermCounter(shared_terms.value).count
+        return lambda batch: zip(*(score(count(text)) for text in batch))
 
-    return computed(counted, "terms", make_scores, score="double", evidence="array<long>").select(
-        F.col("id").alias(id_column), "score", "evidence")
+    return computed(docs.drop("score", "evidence"), text_column, make_scores, score="double", evidence="array<long>")

@@ -27,7 +27,12 @@ def col(c: str | Column) -> Column:
 
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated (0.2 s counts as 0)."""
-    return F.timestamp_diff("SECOND", col(start), col(end))
+    return _seconds_between(col(start), col(end)).cast("long")
+
+
+def _seconds_between(start: Column, end: Column) -> Column:
+    """Exact seconds; ``timestamp_diff`` would go through the session's time zone and its clock changes."""
+    return (end - start).cast("interval second").cast("decimal(30,6)")
 
 
 def format_duration(seconds: str | Column) -> Column:
@@ -52,9 +57,11 @@ def surrogate_key(*cols: str | Column) -> Column:
     """Deterministic 32-character hex key of an ordered list of columns.
 
     Each part is rendered as a string, NULL becomes a fixed placeholder, the
-    parts are joined with ``-`` and hashed with MD5.
+    parts are joined with ``-`` and hashed with MD5.  Minus zero equals zero,
+    so both get the same key.
     """
-    parts = [F.coalesce(col(c).cast("string"), F.lit(NULL_KEY_PART)) for c in cols]
+    texts = [col(c).cast("string") for c in cols]
+    parts = [F.when(text == "-0.0", "0.0").otherwise(F.coalesce(text, F.lit(NULL_KEY_PART))) for text in texts]
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
 
 
@@ -80,7 +87,9 @@ def exact_cast(c: str | Column, target: str) -> Column:
     """
     c = col(c)
     converted = c.try_cast(target)
-    return F.when(converted.cast("double") == c.try_cast("double"), converted)
+    number = c.try_cast("double")
+    # The largest long is 2^63 as a double, and so is what is one too large.
+    return F.when((converted.cast("double") == number) & (number < 2.0 ** 63), converted)
 
 
 def is_unconvertible(c: str | Column, target: str) -> Column:
@@ -100,12 +109,13 @@ def month_start(ts_or_date: str | Column) -> Column:
 
 def hour_start(ts: str | Column) -> Column:
     """Wall-clock timestamp truncated to the hour, still ``TIMESTAMP_NTZ``."""
-    return F.date_trunc("hour", col(ts)).cast("timestamp_ntz")
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def wall_clock_micros(ts: str | Column) -> Column:
     """Microseconds since the epoch of a wall-clock time read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), col(ts))
+    return (_seconds_between(F.expr(_EPOCH_NTZ), col(ts)) * 1_000_000).cast("long")
 
 
 def instant_micros(ts: str | Column) -> Column:

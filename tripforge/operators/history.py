@@ -131,7 +131,8 @@ def as_of_lookup(facts: DataFrame, history: DataFrame, fact_key: str, history_ke
     """Attach the version valid at each fact's wall-clock time (read as UTC).
 
     A version matches when ``valid_from <= t < valid_to`` (NULL ``valid_to``
-    is open); a key's earliest version also covers all earlier times.
+    is open); a key's earliest version also covers all earlier times.  A fact
+    without a time matches no version.
     Versions of a key never overlap, so each fact keeps exactly one row.  The
     history is bounded by keys times loads and is broadcast after a size
     check; the condition is evaluated inside the broadcast hash join.
@@ -146,7 +147,7 @@ def as_of_lookup(facts: DataFrame, history: DataFrame, fact_key: str, history_ke
     )
     hist = broadcast_if_small(hist)
     t = wall_clock_micros(wall_clock_ts)
-    cond = ((F.col(fact_key) == F.col("_hk"))
+    cond = ((F.col(fact_key) == F.col("_hk")) & t.isNotNull()
             & (F.col("_lo").isNull() | (F.col("_lo") <= t))
             & (F.col("_hi").isNull() | (t < F.col("_hi"))))
     return facts.join(hist, on=cond, how="left").drop("_hk", "_lo", "_hi")

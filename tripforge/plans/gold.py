@@ -63,19 +63,24 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame | None:
     return None if table is None else table.select(*SUMMARY_COLUMNS)
 
 
-def refresh_daily(spark: SparkSession, silver_path: str, summary_path: str) -> int:
+def refresh_daily(spark: SparkSession, silver_path: str, summary_path: str, arrived: DataFrame | None = None) -> int:
     """Bring the summary up to date for the groups that received new clean trips.
 
     Touched groups are recomputed from all current silver rows, never from
     the new rows alone, so a late or re-delivered trip cannot replace or
-    double its group's totals.  Returns the number of partitions rewritten.
+    double its group's totals.  ``arrived`` names the new clean trips; without
+    it they are those stamped after the summary's watermark, which needs every
+    load to be complete before the summary follows.  Returns the number of
+    partitions rewritten.
     """
     yellow = FEEDS["yellow"]
     silver = read_silver(spark, yellow, silver_path)
     if silver is None:
         return 0
-    watermark = high_watermark(read_summary(spark, summary_path), "max_ingestion_at")
-    fresh = newer_than(spark.read.parquet(silver_path), watermark, INGESTION_AT)
+    fresh = arrived
+    if fresh is None:
+        watermark = high_watermark(read_summary(spark, summary_path), "max_ingestion_at")
+        fresh = newer_than(spark.read.parquet(silver_path), watermark, INGESTION_AT)
     # The touched groups are used twice (months to prune, then the semi join).
     groups = fresh.select(
         pickup_date("tpep_pickup_datetime").alias("_day"),

@@ -68,8 +68,7 @@ def zone_demand_clusters(spark: SparkSession, root: str, k: int = 6, seed: int =
         F.transform(F.sequence(F.lit(0), F.lit(167)),
                     lambda s: F.coalesce(F.element_at("_m", s), F.lit(0.0))).alias("_arr"))
     data = dense.select("pickup_zone", "zone_trips", array_to_vector("_arr").alias("features"))
-    n_zones = data.count()
-    model = KMeans(k=max(1, min(k, n_zones)), seed=seed, featuresCol="features",
+    model = KMeans(k=k, seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(data)
     scored = model.transform(data)
     centers = spark.createDataFrame(

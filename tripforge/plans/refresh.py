@@ -20,7 +20,7 @@ from tripforge.plans.silver import incremental_run, read_silver
 from tripforge.sources.feeds import FEEDS
 from tripforge.sources.landing import route_files
 from tripforge.sources.lookups import LOOKUPS, load_lookup
-from tripforge.sources.tables import layer_path, new_run_dir, read_table, write_table
+from tripforge.sources.tables import layer_path, new_run_dir, read_table, table_path, write_table
 from tripforge.streaming.ingest import ingest_feeds, read_bronze
 
 FEED_ORDER = ("yellow", "green", "fhv", "fhvhv")
@@ -36,7 +36,7 @@ def refresh(spark: SparkSession, root: str, run_dir: str, fail_on_error: bool =
     routed = route_files(read_table(spark, root, "landed_files"))
     write_table(routed, layer_path(run_dir, "raw", "routing"))
 
-    sources = {name: (root, f"{FEEDS[name].table}.parquet") for name in FEED_ORDER}
+    sources = {name: (table_path(root, FEEDS[name].table), None) for name in FEED_ORDER}
     bronze_paths = ingest_feeds(spark, sources, run_dir)
 
     for name in ("rate_codes", "payment_types", "trip_types"):

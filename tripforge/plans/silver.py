@@ -62,7 +62,7 @@ def build_silver(spark: SparkSession, root: str, name: str, run_dir: str) -> Dat
     """Full rebuild of one clean table; returns the written table."""
     feed = FEEDS[name]
     path = layer_path(run_dir, "silver", feed.table)
-    write_silver(feed, clean_trips(spark, root, name), path)
+    write_silver(feed, clean(feed, bronze(spark, root, feed)), path)
     return read_silver(spark, feed, path)
 
 

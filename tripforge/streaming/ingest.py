@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripforge.sources.feeds import FEEDS, INGESTION_AT, Feed
 from tripforge.sources.rescue import RESCUED, conform
-from tripforge.sources.tables import layer_path, new_run_dir
+from tripforge.sources.tables import layer_path, new_run_dir, table_path
 
 
 def stamp_ingestion(df: DataFrame, at=None) -> DataFrame:
@@ -28,16 +28,23 @@ def stamp_ingestion(df: DataFrame, at=None) -> DataFrame:
     return df.withColumn(INGESTION_AT, value)
 
 
-def delivered_schema(spark: SparkSession, source_dir: str, file_glob: str):
-    """Schema of the delivered files, read from their footers."""
-    return spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+def delivered_schema(spark: SparkSession, source_dir: str, file_glob: str | None):
+    """All columns of the delivered files, read from their footers."""
+    return _matching(spark.read.option("mergeSchema", "true"), file_glob).parquet(source_dir).schema
 
 
-def feed_stream(spark: SparkSession, source_dir: str, file_glob: str,
+def _matching(reader, file_glob: str | None):
+    return reader.option("pathGlobFilter", file_glob) if file_glob else reader
+
+
+def feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of one feed under ``source_dir`` as a streaming DataFrame."""
-    reader = (spark.readStream.schema(delivered_schema(spark, source_dir, file_glob))
-              .option("pathGlobFilter", file_glob))
+    """New files of one feed as a streaming DataFrame.
+
+    ``source_dir`` is a folder, or a table of one or many files; a glob picks
+    files of the feed by name where the folder also holds others.
+    """
+    reader = _matching(spark.readStream.schema(delivered_schema(spark, source_dir, file_glob)), file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -48,7 +55,7 @@ def bronze_rows(feed: Feed, stream: DataFrame) -> DataFrame:
     return conform(stamp_ingestion(stream), feed.schema, carry=(INGESTION_AT,), rescue=True)
 
 
-def start_ingest(spark: SparkSession, feed: Feed, source_dir: str, file_glob: str, bronze_path: str,
+def start_ingest(spark: SparkSession, feed: Feed, source_dir: str, file_glob: str | None, bronze_path: str,
                  checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start draining one feed's new files into its bronze table."""
     rows = bronze_rows(feed, feed_stream(spark, source_dir, file_glob, max_files_per_trigger))
@@ -60,7 +67,7 @@ def start_ingest(spark: SparkSession, feed: Feed, source_dir: str, file_glob: st
             .start())
 
 
-def ingest_feeds(spark: SparkSession, sources: dict[str, tuple[str, str]], run_dir: str) -> dict[str, str]:
+def ingest_feeds(spark: SparkSession, sources: dict[str, tuple[str, str | None]], run_dir: str) -> dict[str, str]:
     """Drain several feeds concurrently, one stream and checkpoint each; wait for all.
 
     ``sources`` maps a feed name to ``(source_dir, file_glob)``.  Returns the
@@ -85,7 +92,7 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 def ingest_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
     feed = FEEDS[name]
     run_dir = new_run_dir(spark, f"ingest_{name}_bronze")
-    paths = ingest_feeds(spark, {name: (root, f"{feed.table}.parquet")}, run_dir)
+    paths = ingest_feeds(spark, {name: (table_path(root, feed.table), None)}, run_dir)
     return read_bronze(spark, paths[name]).select(*feed.schema.fieldNames(), INGESTION_AT, RESCUED)
 
 

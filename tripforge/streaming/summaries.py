@@ -20,7 +20,7 @@ from tripforge.operators.merge import semi_join_null_safe, upsert
 from tripforge.plans.gold import SUMMARY_SCHEMA, read_summary, refresh_daily
 from tripforge.plans.silver import PARTITION, with_partition
 from tripforge.sources.feeds import FEEDS, Feed
-from tripforge.sources.tables import layer_path, new_run_dir, read_if_exists
+from tripforge.sources.tables import layer_path, new_run_dir, read_if_exists, table_path
 from tripforge.streaming.ingest import feed_stream
 
 WINDOW_COLUMNS = ("window_start", "hvfhs_license_num", "PULocationID", "trips", "fare_total")
@@ -42,7 +42,7 @@ def run_stream(spark: SparkSession, stream: DataFrame, process, checkpoint: str)
     query.awaitTermination()
 
 
-def stream_daily_summary(spark: SparkSession, source_dir: str, file_glob: str, run_dir: str,
+def stream_daily_summary(spark: SparkSession, source_dir: str, file_glob: str | None, run_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the yellow daily summary from a stream of yellow trip files."""
     feed = FEEDS["yellow"]
@@ -51,7 +51,8 @@ def stream_daily_summary(spark: SparkSession, source_dir: str, file_glob: str, r
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cleaned = apply_clean_batch(spark, feed, batch, silver_path)
-        refresh_daily(spark, silver_path, summary_path)
+        # A load may span batches, and a batch may be replayed, so the batch itself says what it touches.
+        refresh_daily(spark, silver_path, summary_path, arrived=cleaned)
         cleaned.unpersist()
 
     stream = feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
@@ -84,7 +85,7 @@ def refresh_windows(spark: SparkSession, silver_path: str, windows_path: str, cl
     return upsert(spark, windows_path, recomputed, "window_key", PARTITION, ("window_key",) + WINDOW_COLUMNS)
 
 
-def stream_hourly_windows(spark: SparkSession, source_dir: str, file_glob: str, run_dir: str,
+def stream_hourly_windows(spark: SparkSession, source_dir: str, file_glob: str | None, run_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain per-hour fhvhv trip windows from a stream of fhvhv trip files."""
     feed = FEEDS["fhvhv"]
@@ -108,11 +109,11 @@ def stream_hourly_windows(spark: SparkSession, source_dir: str, file_glob: str,
 
 def stream_yellow_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Yellow daily summary maintained from the bronze stream, late trips included."""
-    return stream_daily_summary(spark, root, "yellow_trips.parquet",
+    return stream_daily_summary(spark, table_path(root, "yellow_trips"), None,
                                 new_run_dir(spark, "stream_yellow_daily_summary"))
 
 
 def stream_fhvhv_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
     """Clean fhvhv trips in one-hour pickup windows, maintained from the stream."""
-    return stream_hourly_windows(spark, root, "fhvhv_trips.parquet",
+    return stream_hourly_windows(spark, table_path(root, "fhvhv_trips"), None,
                                  new_run_dir(spark, "stream_fhvhv_hourly_windows"))

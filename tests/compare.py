@@ -22,12 +22,15 @@ class DuckResult:
         self.records = records
 
 
-def duck(sf_dir: str, sql: str) -> DuckResult:
+def duck(sf_dir: str, sql: str, folders: dict[str, str] | None = None) -> DuckResult:
+    """Run ``sql`` over the tables in ``sf_dir`` and over Parquet ``folders`` by view name."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(sf_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in (folders or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path.removeprefix('file:')}/**/*.parquet', hive_partitioning=false)")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return DuckResult(cols, cur.fetchall())

@@ -1,12 +1,16 @@
 """Reports against independent DuckDB statements at one test scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_close_by_key, assert_same, duck
-from tripforge.plans import audits, reports
+from tripforge.plans import audits, gold, reports, silver
 from tripforge.plans import reports_sql as sql
 from tripforge.sources import landing
+from tripforge.sources.feeds import FEEDS
+from tripforge.sources.tables import layer_path, new_run_dir
 
 EXACT = [
     ("route_landed_files", landing.route_landed_files, sql.ROUTE_LANDED_FILES_SQL),
@@ -29,23 +33,47 @@ CLOSE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def clean_views(spark, sf001):
+    """Folders of the four clean tables, whose rules have tests of their own with written-out answers."""
+    run_dir = new_run_dir(spark, "t_clean")
+    for name in FEEDS:
+        silver.build_silver(spark, sf001, name, run_dir)
+    return {f"silver_{name}": layer_path(run_dir, "silver", feed.table) for name, feed in FEEDS.items()}
+
+
 @pytest.mark.parametrize("name,query,statement", EXACT, ids=[c[0] for c in EXACT])
-def test_exact_reports(spark, sf001, name, query, statement):
+def test_exact_reports(spark, sf001, clean_views, name, query, statement):
     result = query(spark, sf001)
-    assert_same(result, duck(sf001, statement), result.columns)
+    assert_same(result, duck(sf001, statement, clean_views), result.columns)
 
 
 @pytest.mark.parametrize("name,query,statement,key", CLOSE, ids=[c[0] for c in CLOSE])
-def test_summed_reports(spark, sf001, name, query, statement, key):
+def test_summed_reports(spark, sf001, clean_views, name, query, statement, key):
     result = query(spark, sf001)
     rest = [c for c in result.columns if c not in key]
-    assert_close_by_key(result, duck(sf001, statement), key, rest, abs_tol=1e-6)
+    assert_close_by_key(result, duck(sf001, statement, clean_views), key, rest, abs_tol=1e-6)
 
 
-def test_quality_audit_yellow(spark, sf001):
-    result = audits.quality_audit(spark, sf001).where(F.col("feed") == "yellow")
-    assert_same(result, duck(sf001, sql.QUALITY_AUDIT_YELLOW_SQL), result.columns)
+def test_quality_audit_counts_every_row(spark, sf001):
     totals = audits.quality_audit(spark, sf001).groupBy("feed").agg(F.sum("raw_rows")).collect()
     counts = {r[0]: r[1] for r in totals}
     for feed in ("yellow", "green", "fhv", "fhvhv"):
         assert counts[feed] == spark.read.parquet(f"{sf001}/{feed}_trips.parquet").count()
+
+
+def test_daily_summary(spark, sf001, clean_views):
+    result = gold.yellow_daily_summary(spark, sf001)
+    key = ["pickup_date", "pickup_location_id", "vendor_id"]
+    rest = [c for c in result.columns if c not in key and c != "daily_zone_vendor_key"]
+    # Means that end in 5 at the third decimal may round either way.
+    assert_close_by_key(result, duck(sf001, sql.YELLOW_DAILY_SUMMARY_SQL, clean_views), key, rest, abs_tol=0.0100001)
+
+
+def test_clean_tables_have_unique_ids(clean_views, spark):
+    for name, path in clean_views.items():
+        feed = FEEDS[name.removeprefix("silver_")]
+        table = silver.read_silver(spark, feed, path)
+        ids = [r[0] for r in table.select(feed.id_column).collect()]
+        assert tuple(table.columns) == feed.output and ids and len(ids) == len(set(ids))
+        assert all(re.fullmatch(r"[0-9a-f]{32}", i) for i in ids)

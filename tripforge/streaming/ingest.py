@@ -47,7 +47,8 @@ def feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None,
     reader = _matching(spark.readStream.schema(delivered_schema(spark, source_dir, file_glob)), file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # A stream takes a table of a single file only by a pattern; this one matches just the table.
+    return reader.parquet(source_dir if file_glob else f"{source_dir[:-1]}[{source_dir[-1]}]")
 
 
 def bronze_rows(feed: Feed, stream: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.llm.bpe import Cache
 from tripforge.llm.shared import computed, learnable
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -62,13 +61,13 @@ class TermCounter:
     """Counts the chosen terms in texts."""
 
     def __init__(self, terms: list[str]):
-        places = {term: i for i, term in enumerate(terms)}
-        self.words = Cache(lambda word: tuple(places[term] for term in word_terms(word) if term in places))
+        self.places = {term: i for i, term in enumerate(terms)}
+        #: How the words of all terms start; few words of a text do, and only those are looked up.
+        self.heads = {term.rstrip("*")[:STEMS[0]] for term in terms}
 
     def count(self, text: str | None) -> dict[int, int]:
-        found = Counter()
-        for places in filter(None, map(self.words.__getitem__, WORD.findall((text or "").lower()))):
-            found.update(places)
+        words = [word for word in WORD.findall((text or "").lower()) if word[:STEMS[0]] in self.heads]
+        found = Counter(self.places[term] for word in words for term in word_terms(word) if term in self.places)
         return dict(sorted(found.items()))
 
 

@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from compare import assert_close_by_key
 from tripforge.plans import gold, silver
@@ -52,23 +53,19 @@ def test_fact_follows_silver(spark, sf0001):
     assert _rows(fact) == _rows(silver.clean_trips(spark, sf0001, "fhv").select(*feed.output))
 
 
-def test_reports_can_read_the_maintained_silver_table(spark, sf0001):
-    from tripforge.plans import reports
-    from tripforge.plans.silver import SILVER_ROOT_CONF, build_silver
+def test_clean_trips_can_come_from_the_maintained_silver_table(spark, sf0001):
+    from tripforge.plans.silver import build_silver, clean_trips
 
-    planned = sorted(tuple(r) for r in reports.fhvhv_platform_daily(spark, sf0001).collect())
     run_dir = new_run_dir(spark, "t_silver_root")
     build_silver(spark, sf0001, "fhvhv", run_dir)
-    spark.conf.set(SILVER_ROOT_CONF, run_dir)
-    try:
-        df = reports.fhvhv_platform_daily(spark, sf0001)
-        buffer = io.StringIO()
-        with contextlib.redirect_stdout(buffer):
-            df.explain()
-        assert "Window" not in buffer.getvalue()
-        assert sorted(tuple(r) for r in df.collect()) == planned
-    finally:
-        spark.conf.unset(SILVER_ROOT_CONF)
+    df = clean_trips(spark, sf0001, "fhvhv", silver_root=run_dir)
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    assert "Window" not in buffer.getvalue()
+    assert _rows(df) == _rows(clean_trips(spark, sf0001, "fhvhv").select(*df.columns))
+    with pytest.raises(AnalysisException):
+        clean_trips(spark, sf0001, "yellow", silver_root=run_dir)
 
 
 def test_second_refresh_is_a_no_op(spark, sf0001):

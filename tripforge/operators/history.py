@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripforge.functions import instant_micros, surrogate_key, wall_clock_micros
-from tripforge.sources.tables import broadcast_if_small
 
 
 class SnapshotError(ValueError):
@@ -54,11 +53,9 @@ def history_from_loads(loads: DataFrame, key: str, tracked: Sequence[str],
     """
     rows = loads.select(key, *tracked, load_col).distinct()
     check_unique_per_load(rows, key, load_col)
-    # One row per load: the number of loads is small and bounded, so this
-    # sequence table is broadcast.
+    # One row per load: the number of loads is small and bounded.
     seq = loads.select(load_col).distinct().withColumn(
         "_seq", F.row_number().over(Window.orderBy(load_col)))
-    seq = broadcast_if_small(seq)
     numbered = rows.join(seq, on=load_col)
     by_key = Window.partitionBy(key).orderBy("_seq")
     prev = numbered.select(
@@ -145,7 +142,6 @@ def as_of_lookup(facts: DataFrame, history: DataFrame, fact_key: str, history_ke
         instant_micros("valid_to").alias("_hi"),
         *[F.col(src).alias(dst) for src, dst in take.items()],
     )
-    hist = broadcast_if_small(hist)
     t = wall_clock_micros(wall_clock_ts)
     cond = ((F.col(fact_key) == F.col("_hk")) & t.isNotNull()
             & (F.col("_lo").isNull() | (F.col("_lo") <= t))
@@ -158,5 +154,4 @@ def current_lookup(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_ke
     """Left join to a lookup unique on its key; unmatched or NULL codes give NULL names."""
     small = lookup.select(F.col(lookup_key).alias("_lk"),
                           *[F.col(src).alias(dst) for src, dst in take.items()])
-    small = broadcast_if_small(small)
     return facts.join(small, on=F.col(fact_key) == F.col("_lk"), how="left").drop("_lk")

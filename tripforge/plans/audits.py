@@ -13,7 +13,6 @@ from tripforge.sources.feeds import FEEDS, INGESTION_AT, Feed
 from tripforge.sources.lookups import load_lookup
 from tripforge.sources.rescue import conform
 from tripforge.sources.tables import (
-    broadcast_if_small,
     layer_path,
     new_run_dir,
     read_table,
@@ -198,7 +197,6 @@ def orphan_code_references(spark: SparkSession, root: str) -> DataFrame:
         load_lookup(spark, root, "zone_loads").select(F.lit("dropoff_zone").alias("code_kind"),
                                                        F.col("LocationID").cast("long").alias("code")),
     ]).distinct()
-    known = broadcast_if_small(known)
     parts = []
     for name in ("yellow", "green"):
         kinds = [("vendor", "VendorID"), ("payment_type", "payment_type_id"), ("rate_code", "RatecodeID"),

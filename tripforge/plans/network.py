@@ -90,7 +90,8 @@ def zone_demand_forecast(spark: SparkSession, root: str, weeks: int = 4) -> Data
     The day to forecast is, per feed, the day after its last pickup day
     (pickups dated after their own load are impossible and ignored).  The
     forecast for each hour of that day is the mean of the same weekday-hour
-    over the preceding ``weeks`` weeks, days without trips counting as zero:
+    over the preceding ``weeks`` weeks, or as many as the feed has, days without
+    trips counting as zero:
     a seasonal average that follows the weekly cycle.  Output: ``feed``,
     ``pickup_zone``, ``forecast_hour``, ``predicted_trips``, ``weeks_observed``.
     """
@@ -99,15 +100,18 @@ def zone_demand_forecast(spark: SparkSession, root: str, weeks: int = 4) -> Data
         F.col("pickup").isNotNull() & (F.col("pickup").cast("date") <= utc_date("ingestion_at")))
     hourly = trips.groupBy("feed", "pickup_zone", hour_start("pickup").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"))
-    target = hourly.groupBy("feed").agg(F.date_add(F.max(F.col("hour").cast("date")), 1).alias("target_day"))
+    day = F.col("hour").cast("date")
+    target = hourly.groupBy("feed").agg(F.date_add(F.max(day), 1).alias("target_day"), F.min(day).alias("first_day"))
+    target = target.select("feed", "target_day", F.least(
+        F.lit(weeks), F.floor(F.datediff("target_day", "first_day") / 7).cast("int")).alias("weeks_observed"))
     # One row per feed.
     joined = hourly.join(F.broadcast(target), on="feed")
     lag_days = F.datediff("target_day", F.col("hour").cast("date"))
     same_weekday = (lag_days > 0) & (lag_days % 7 == 0) & (lag_days <= 7 * weeks)
-    agg = joined.where(same_weekday).groupBy("feed", "pickup_zone", "target_day",
+    agg = joined.where(same_weekday).groupBy("feed", "pickup_zone", "target_day", "weeks_observed",
                                              F.hour("hour").alias("hod")).agg(F.sum("trips").alias("_sum"))
     forecast_hour = F.make_timestamp_ntz(F.year("target_day"), F.month("target_day"),
                                          F.dayofmonth("target_day"), F.col("hod"), F.lit(0), F.lit(0))
     return agg.select("feed", "pickup_zone", forecast_hour.alias("forecast_hour"),
-                      (F.col("_sum") / F.lit(float(weeks))).alias("predicted_trips"),
-                      F.lit(weeks).alias("weeks_observed"))
+                      (F.col("_sum") / F.col("weeks_observed")).alias("predicted_trips"),
+                      "weeks_observed")

@@ -19,7 +19,7 @@ from tripforge.operators.history import as_of_lookup, current_rows
 from tripforge.plans.dimensions import zone_history
 from tripforge.plans.silver import clean_trips
 from tripforge.sources.feeds import FEEDS
-from tripforge.sources.tables import broadcast_if_small, read_table
+from tripforge.sources.tables import read_table
 
 ALL_FEEDS = ("yellow", "green", "fhv", "fhvhv")
 
@@ -99,7 +99,7 @@ def airport_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
     sides = trips.select("feed", month_start("pickup").alias("pickup_month"), "airport_fee",
                          F.inline(ends))
-    airports = broadcast_if_small(airport_zones(spark, root))
+    airports = airport_zones(spark, root)
     at_airport = sides.join(airports, on="zone_id", how="left_semi")
     return at_airport.groupBy("feed", "pickup_month", "zone_id", "direction").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("airport_fee").alias("airport_fee_total"))

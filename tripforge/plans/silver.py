@@ -18,30 +18,23 @@ from tripforge.sources.tables import layer_path, new_run_dir, read_if_exists, re
 
 PARTITION = "pickup_month"
 
-# Session setting naming a run folder whose ``silver/<table>`` tables reports
-# should read instead of re-planning the clean trips from bronze.
-SILVER_ROOT_CONF = "tripforge.silver.root"
-
 
 def bronze(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """The feed's bronze rows as delivered."""
     return read_table(spark, root, feed.table)
 
 
-def clean_trips(spark: SparkSession, root: str, name: str) -> DataFrame:
+def clean_trips(spark: SparkSession, root: str, name: str, silver_root: str | None = None) -> DataFrame:
     """The clean trips of feed ``name``.
 
-    When the session names a maintained silver folder (``tripforge.silver.root``)
-    holding this feed's table, that table is read: a partition-pruned scan
-    instead of a scan plus a deduplication shuffle of the whole feed.
-    Otherwise the clean trips are planned from the bronze table under ``root``.
+    They are planned from the bronze table under ``root``.  With ``silver_root``,
+    a run folder that holds the maintained clean table, that table is read: a
+    partition-pruned scan instead of a scan plus a deduplication shuffle of the
+    whole feed.  It fails if the folder lacks the table.
     """
     feed = FEEDS[name]
-    silver_root = spark.conf.get(SILVER_ROOT_CONF, None)
-    if silver_root:
-        table = read_silver(spark, feed, layer_path(silver_root, "silver", feed.table))
-        if table is not None:
-            return table
+    if silver_root is not None:
+        return spark.read.parquet(layer_path(silver_root, "silver", feed.table)).select(*feed.output)
     return clean(feed, bronze(spark, root, feed))
 
 

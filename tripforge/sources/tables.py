@@ -12,14 +12,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Largest lookup, in rows, that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -87,19 +83,7 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for broadcast after checking that its size is bounded.
-
-    Above the bound the lookup is left to the planner, which shuffles both
-    sides (with adaptive skew handling) instead of shipping it to every task.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 __all__ = [
-    "BROADCAST_ROW_LIMIT",
-    "broadcast_if_small",
     "layer_path",
     "local_path",
     "new_run_dir",

@@ -31,6 +31,15 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
     assert [found[i].verdict for i in (0, 10, 11, 12, 14)] == ["block", "block", "allow", "allow", "allow"]
 
 
+def test_unrelated_pages_change_no_verdict(spark):
+    """Each host of a chain links to the one before it; distrust fades by 0.85 a link and is above 0.5 for four links."""
+    chain = [(0, "http://bad.net/es/", None, None), (1, "http://h1.org/", '<a href="http://bad.net/es/">x</a>', None)]
+    chain += [(i, f"http://h{i}.org/", f'<a href="http://h{i - 1}.org/">x</a>', None) for i in range(2, 7)]
+    for others in (0, 5000):
+        found = judge(spark, chain + [(100 + i, "http://other.org/", None, None) for i in range(others)])
+        assert [found[i].verdict for i in range(7)] == ["block"] * 5 + ["allow"] * 2
+
+
 def test_mixing(spark):
     rows = [(i, "w " * (i % 37), ("a", "b", "b", None, "é")[i % 5], 1) for i in range(4000)]
     rows += [(5000, None, "a", 1), (5001, "", "empty", 1), (5002, "x " * 900, "b", 1), rows[7], rows[7], (None, "x y", "a", 1)]

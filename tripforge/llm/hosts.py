@@ -43,8 +43,9 @@ def judge_pages(pages: DataFrame, allow: list[str], block: list[str], id_column:
 
     Trust starts at hosts with pages that a rule allows and follows links;
     distrust starts at hosts with blocked pages and goes against the links, to
-    the hosts that link to them (see ``spread``).  A host is blocked if its
-    distrust is above its trust and above ``threshold`` times its share of all
+    the hosts that link to them (see ``spread``).  Both are counted in pages, so
+    that pages without links to a host never change its verdict.  A host is
+    blocked if its distrust is above its trust and above ``threshold`` times its
     pages.  Returns the id column, ``host``, ``path``, ``rule`` (null if none
     fits) and ``verdict``, ``allow`` or ``block``, one row per input row.
     """
@@ -56,17 +57,16 @@ def judge_pages(pages: DataFrame, allow: list[str], block: list[str], id_column:
     hosts = stored(judged.groupBy("host").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("says") == "allow").alias("allowed"),
         F.count_if(F.col("says") == "block").alias("blocked")), "hosts")
-    total = hosts.agg(F.sum("pages")).first()[0] or 1
     links = judged.select("host", F.explode("links").alias("link")).select(
         F.col("host").alias("src"), host_and_path(F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.col("link")))[0].alias("dst"))
     edges = stored(links.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
         F.count(F.lit(1)).cast("double").alias("weight")), "edges")
-    trust = spread(edges, hosts.select("host", (F.col("allowed") / total).alias("seed")), damping, tolerance)
+    trust = spread(edges, hosts.select("host", F.col("allowed").cast("double").alias("seed")), damping, tolerance)
     back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    distrust = spread(back, hosts.select("host", (F.col("blocked") / total).alias("seed")), damping, tolerance)
+    distrust = spread(back, hosts.select("host", F.col("blocked").cast("double").alias("seed")), damping, tolerance)
     scores = (hosts.join(trust.withColumnRenamed("score", "trust"), on="host", how="left")
               .join(distrust.withColumnRenamed("score", "distrust"), on="host", how="left").na.fill(0.0))
-    bad = (F.col("distrust") > F.col("trust")) & (F.col("distrust") > threshold * F.col("pages") / total)
+    bad = (F.col("distrust") > F.col("trust")) & (F.col("distrust") > threshold * F.col("pages"))
     verdicts = stored(scores.select("host", bad.alias("bad")), "verdicts")
     return judged.join(verdicts, on="host").select(
         F.col("id").alias(id_column), "host", "path", "rule",
@@ -78,7 +78,7 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float)
 
     A host passes on ``damping`` times what arrives, divided among its links by
     weight.  The score of a host is its seed and all that arrives over links.
-    The loop ends when less than ``tolerance`` is on its way.
+    The loop ends when all that can still arrive anywhere is below ``tolerance``.
     """
     out = stored(edges.groupBy("src").agg(F.sum("weight").alias("out")), "out")
     shares = stored(edges.join(out, on="src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share")), "shares")
@@ -87,7 +87,7 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float)
     while True:
         moving = stored(moving.join(shares, on=moving["host"] == shares["src"]).groupBy(F.col("dst").alias("host"))
                         .agg((F.sum(F.col("score") * F.col("share")) * damping).alias("score")), "moving")
-        if (moving.agg(F.sum("score")).first()[0] or 0.0) < tolerance:
-            break
         arrived.append(moving)
+        if (moving.agg(F.sum("score")).first()[0] or 0.0) * damping <= tolerance * (1 - damping):
+            break
     return reduce(DataFrame.union, arrived).groupBy("host").agg(F.sum("score").alias("score"))

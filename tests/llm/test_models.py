@@ -49,6 +49,12 @@ def test_nearest_examples_are_exact():
         assert [i for _, i in found] == [i for _, i in order]
 
 
+def test_few_examples_have_telling_terms():
+    """Made-up texts, 9 of 63 toxic, of which four share a made-up word."""
+    texts = ["plain " + chr(97 + i % 26) * (20 + i // 26) + " snarzel" * (i < 4) for i in range(63)]
+    assert toxicity.choose_terms(texts, [i < 9 for i in range(63)]) == ["snar*", "snarze*", "snarzel"]
+
+
 def test_toxicity_of_unseen_documents(spark):
     """Made-up texts in which two made-up words mark the toxic ones."""
     random = np.random.default_rng(4)

@@ -40,9 +40,12 @@ def choose_terms(texts: list[str | None], toxic: list[bool], least: float = 40.0
     """Terms that mark toxic texts: at least half of the texts that have one are toxic, and not by chance.
 
     ``least`` is the chi-squared statistic that a term must reach.  It is high
-    because many thousand terms are tried.  Copies of a text count once.
+    because many thousand terms are tried.  The statistic is at most the number
+    of texts, so a third of that is enough where texts are few.  Copies of a
+    text count once.
     """
     texts, toxic = zip(*dict(zip(texts, toxic)).items()) if texts else ((), ())
+    least = min(least, len(texts) / 3)
     counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
     for text, label in zip(texts, toxic):
         words = set(WORD.findall((text or "").lower()))

@@ -35,6 +35,20 @@ def test_odd_texts_have_no_language(spark, sf001):
     assert [r.lang_pred for r in language.identify_languages(nothing, language.fit_languages(nothing)).collect()] == ["und", "und"]
 
 
+def test_samples_are_bounded_whatever_the_ids(spark, monkeypatch):
+    """Made-up texts whose ids are null or all the same, each of them twice."""
+    rows = [(i, f"text {word} {word}", "en", 1) for i in (None, 1) for word in map(str, range(2000))] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    sizes = []
+    monkeypatch.setattr(language, "LanguageModel", lambda x, languages: sizes.append(len(languages)))
+    language.fit_languages(docs, per_language=200)
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    labels = spark.createDataFrame([(1, 1)], "id long, toxic int")
+    sample = toxicity.labelled_sample(texts, labels, 200, "toxic")["text"].to_pylist()
+    assert len(set(sample)) == len(sample)
+    assert all(140 < size < 260 for size in (*sizes, len(sample)))
+
+
 def test_nearest_examples_are_exact():
     random = np.random.default_rng(2)
     dense = random.random((700, 40)) * (random.random((700, 40)) < 0.1)

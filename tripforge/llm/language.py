@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.llm.shared import computed, learnable, stored
+from tripforge.llm.shared import computed, drawn, learnable
 
 #: Languages by family; one that isn't listed is a family of its own.
 FAMILIES = {
@@ -119,24 +119,25 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, per_language: int = 1000, id_column: str = "doc_id", text_column: str = "text",
                   language_column: str = "lang") -> LanguageModel:
-    """Learn from a sample of about ``per_language`` texts of each language, drawn by a hash of the id.
+    """Learn from a sample of about ``per_language`` texts of each language, drawn by a hash of id and text.
 
+    Rows with the same id and text count once, so ids may repeat or be null.
     Rows that are held out (see ``learnable``), without a language or without
     letters aren't used.  Only features of the sample reach the driver.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language")).where(
-        learnable(F.col("id")) & F.col("language").isNotNull() & F.col("text").isNotNull())
-    share = rows.groupBy("language").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share")).collect()
+        learnable(F.col("id")) & F.col("language").isNotNull() & F.col("text").isNotNull()).withColumn("key", F.xxhash64("id", "text"))
+    share = rows.groupBy("language").agg((F.lit(float(per_language)) / F.approx_count_distinct("key")).alias("share")).collect()
     wanted = F.lit(0.0)
     for language, part in share:
         wanted = F.when(F.col("language") == language, part).otherwise(wanted)
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40) < wanted)
+    sample = rows.where(drawn(F.col("key"), wanted)).dropDuplicates(["language", "key"])
 
     def make() -> Callable:
         return lambda texts: [[features(text) if LETTER.search(text) else None for text in texts]]
 
-    found = computed(sample, "text", make, features="array<float>").select("language", "features").where("features is not null")
-    table = found.toArrow()
+    found = computed(sample, "text", make, features="array<float>").select("language", "key", "features").where("features is not null")
+    table = found.toArrow().sort_by([("language", "ascending"), ("key", "ascending")])  # the same model however rows are dealt
     x = table["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, SIZE) if len(table) else np.zeros((0, SIZE), np.float32)
     return LanguageModel(x, table["language"].to_pylist())
 

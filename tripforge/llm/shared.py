@@ -95,6 +95,11 @@ def learnable(id_column: Column) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % 4 != 2, F.lit(True))
 
 
+def drawn(key: Column, share: Column | float) -> Column:
+    """Whether a row is in a sample of this share, by a 64-bit hash of what the row holds."""
+    return F.pmod(key, F.lit(1 << 40)) / float(1 << 40) < share
+
+
 def spanning(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes the smallest node that links from ``a`` to ``b`` connect it with."""
     label = np.arange(size)

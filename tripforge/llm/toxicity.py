@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.llm.shared import computed, learnable
+from tripforge.llm.shared import computed, drawn, learnable, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Besides the word, terms are how it starts, in so many letters: this finds inflected and compound forms.
@@ -159,13 +159,16 @@ def calibrate(votes: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[f
 def labelled_sample(docs: DataFrame, labels: DataFrame, examples: int, label_column: str) -> pa.Table:
     """``id``, ``text`` and ``label`` of about ``examples`` labelled documents of ``docs``, given as ``(id, text)``.
 
-    They are drawn by a hash of the id from those that aren't held out.  An id
-    with several labels counts as toxic if one of them says so.
+    They are drawn by a hash of id and text from those that aren't held out.
+    Documents with the same id and text count once.  An id with several labels
+    counts as toxic if one of them says so.
     """
     known = labels.groupBy("id").agg(F.max(label_column).alias("label")).where(F.col("label").isNotNull() & learnable(F.col("id")))
-    share = examples / max(1, known.count())
-    some = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40) < share)
-    return docs.join(F.broadcast(some), on="id").select("id", "text", "label").toArrow()  # bounded by ``examples``
+    key = F.xxhash64("id", "text").alias("key")
+    labelled = stored(docs.select("id", key).join(known, on="id").distinct(), "labelled")
+    some = labelled.where(drawn(F.col("key"), examples / max(1, labelled.count())))
+    sample = docs.select("id", "text", key).join(F.broadcast(some), on=["id", "key"]).dropDuplicates(["id", "key"])
+    return sample.toArrow().sort_by([("id", "ascending"), ("key", "ascending")]).select(["id", "text", "label"])  # bounded by ``examples``
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000, id_column: str = "doc_id",
@@ -176,8 +179,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000, id_
     (see ``learnable``) are never among them.  How rare a term is comes from
     all documents.  Returns the rows of ``docs`` with ``score`` (0 to 1) and
     ``evidence``, the ids of the toxic examples nearest to the text, in place
-    of any columns of these names.  The texts are read twice, to count terms
-    and to score, but never shuffled.
+    of any columns of these names.  Texts are read once each to draw
+    examples, to fetch them, to count terms and to score; only those of
+    examples are shuffled.
     A text without telling terms, such as a null or empty one, gets the low
     score of no evidence.
     """

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripforge.llm import bpe, exact, hosts, language, lines, mixing, simhash, token_counts, toxicity, vectors
+from tripforge.llm import bpe, exact, hosts, language, lines, mixing, simhash, token_counts, toxicity, vectors, word_runs
 from tripforge.llm.shared import learnable
 from tripforge.sources.tables import read_table
 
@@ -82,3 +82,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     return scored.select("doc_id", (~learnable(F.col("doc_id"))).alias("held_out"), "score",
                          (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"), "evidence")
+
+
+def collapse_word_runs(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words of every document, its longest one, and digests of all runs and of the text without repeats."""
+    found = word_runs.find_word_runs(docs.select("doc_id", "text"), min_length=12)
+    runs = F.arrays_zip("starts", "lengths", "periods")
+    # The greatest length comes first, then the smallest start and period.
+    longest = F.array_min(F.transform(runs, lambda run: F.struct(
+        (-run["lengths"]).alias("shorter"), run["starts"].alias("start"), run["periods"].alias("period"))))
+    lines = F.transform(runs, lambda run: F.concat_ws(",", run["starts"], run["lengths"], run["periods"]))
+    return found.select("doc_id", F.size("starts").cast("long").alias("n_runs"), longest.alias("longest"),
+                        F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").alias("lines"), "collapsed").select(
+        "doc_id", "n_runs", F.col("longest.start").alias("start"), (-F.col("longest.shorter")).alias("length"), F.col("longest.period").alias("period"),
+        F.expr("(-1000 * longest.shorter) div longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

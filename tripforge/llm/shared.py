@@ -67,11 +67,15 @@ def computed(df: DataFrame, column: str, make: Callable[[], Callable], **fields:
 
     ``make`` runs once in each task and returns a function that takes the list
     of a slice's values and returns a list for each of ``fields``, whose types
-    are the keys of ``ARROW``.  Other columns pass through as they are.
+    are the keys of ``ARROW``.  They replace columns that already have these
+    names, in any case; other columns pass through as they are.
     """
     ship_package(df.sparkSession)
     place = df.columns.index(column)
-    schema = StructType([*df.schema, *StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in fields.items()))])
+    new = {name.lower() for name in fields}
+    others = [i for i, name in enumerate(df.columns) if name.lower() not in new]
+    schema = StructType([*(df.schema[i] for i in others),
+                         *StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in fields.items()))])
     names, kinds = [field.name for field in schema], [ARROW[kind] for kind in fields.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +85,7 @@ def computed(df: DataFrame, column: str, make: Callable[[], Callable], **fields:
                 rows = batch.slice(start, SLICE)
                 found = compute(rows.column(place).to_pylist())
                 columns = [pa.array(values, kind) for values, kind in zip(found, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, *columns], names)
+                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in others), *columns], names)
 
     return df.mapInArrow(run, schema)
 

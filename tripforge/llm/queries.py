@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripforge.llm import bpe, exact, hosts, language, lines, mixing, simhash, token_counts, toxicity, vectors, word_runs
+from tripforge.llm import bpe, exact, hosts, language, lines, mixing, neighbours, ranking, simhash, token_counts, toxicity, vectors, word_runs
 from tripforge.llm.shared import learnable
 from tripforge.sources.tables import read_table
 
@@ -97,3 +97,14 @@ def collapse_word_runs(docs: DataFrame) -> DataFrame:
         "doc_id", "n_runs", F.col("longest.start").alias("start"), (-F.col("longest.shorter")).alias("length"), F.col("longest.period").alias("period"),
         F.expr("(-1000 * longest.shorter) div longest.period").alias("exponent_milli"),
         F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other embeddings, by inner product, of every twentieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item, which shows where the corpus holds its text."""
+    return ranking.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=50)

@@ -22,7 +22,7 @@ SLICE = 256
 #: The ASCII white space that separates words.
 SPACE = " \t\n\x0b\x0c\r"
 ARROW = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary(),
-         "array<long>": pa.list_(pa.int64()), "map<int,int>": pa.map_(pa.int32(), pa.int32()),
+         "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64()), "map<int,int>": pa.map_(pa.int32(), pa.int32()),
          "array<binary>": pa.list_(pa.binary()), "array<float>": pa.list_(pa.float32())}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 

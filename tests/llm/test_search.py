@@ -80,7 +80,7 @@ def ranked_by_brute_force(docs, items, k):
 
 
 def test_ranking_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "PART", 100)
+    monkeypatch.setattr(ranking, "SEGMENT", 100)
     monkeypatch.setattr(ranking, "ITEM_BYTES", 2000)  # so that items are searched for in several batches
     draw = random.Random(3)
     words = [f"w{i}" if i % 7 else f"É{i}ß" for i in range(400)]

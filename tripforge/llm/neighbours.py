@@ -30,8 +30,10 @@ from tripforge.llm.shared import drawn, ship_package, stored
 SAMPLE = 16384
 #: Sampled vectors that act as queries when the number of lists is measured.
 TRIALS = 512
-#: Lists at most; numbers in the vectors that a task holds at a time.
-LISTS, SHELF = 1024, 1 << 19
+#: Lists at most.
+LISTS = 1024
+#: Numbers in the vectors of a shelf, which a task holds at a time, at most; fewer where that gives less than so many shelves.
+SHELF, SHELVES = 1 << 19, 32
 #: Column blocks of a rotated vector, and queries worked on at a time.
 BLOCKS, QUERIES = 4, 256
 #: Chance that a test drops a candidate that is just near enough.
@@ -87,7 +89,7 @@ def learn_index(sample: np.ndarray, vectors: int, k: int, recall: float, seed: i
     home = index.lists(sample)
     needed = np.sort(np.take_along_axis(turn, home[near], axis=1), axis=None)
     # Lists share shelves up to a shelf's size; a larger one gets several of its own.
-    filled = np.bincount(home, minlength=count) * (vectors * dimensions / size / SHELF)
+    filled = np.bincount(home, minlength=count) / size * max(SHELVES, vectors * dimensions / SHELF)
     first, parts, used, level = [], [], 0, 0.0
     for share in filled:
         if level + share > 1 and level:

@@ -1,15 +1,15 @@
 """Ranked search: the documents that score highest for each of a set of texts.
 
-A document's score for an item is a sum over the item's terms, so it can only
-be high if the document holds one of the item's telling terms; the others
-together don't reach the score that enough sampled documents have.  Only the
-posting lists of telling terms are built and searched.
-
-Each list is cut into blocks of documents that are similar, and a block's
-summary has the greatest value of every term in it.  What an item's terms add
-up to in the summary is more than any document of the block can score.  Blocks
-where that is too little are skipped, and in the others every document is
-scored, so the result is exact.
+Documents are indexed where they lie, some thousands at a time.  Each term has
+a posting list of the documents that hold it, which is cut into blocks of
+similar documents, and a block's summary has the greatest value of every term
+in it.  What an item's terms add up to in the summary is more than any document
+of the block can score.  A block is skipped only where that is less than what
+enough documents reach for sure; in the others every document is scored, so the
+result is exact.
+
+A document can only score high if it holds one of an item's telling terms: the
+others together don't reach that score.  So only their lists are searched.
 """
 
 from __future__ import annotations
@@ -33,9 +33,11 @@ TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 #: Bytes of item texts searched for at a time.
 ITEM_BYTES = 1 << 20
 #: Share of all documents that are scored first, to see which scores are within reach.
-SAMPLE = 1 / 16
-#: Documents of a posting list clustered at a time, in a block on average, and buckets that similarity is measured in.
-PART, BLOCK, BUCKETS = 4096, 32, 64
+SAMPLE = 1 / 8
+#: Numbers in the table of documents and terms that a task works on, documents in it at most, and in a block.
+TABLE, SEGMENT, BLOCK = 1 << 24, 4096, 8
+#: Buckets of terms by which similar documents are told.
+BUCKETS = 64
 
 
 def terms_of(text: str | None) -> list[bytes]:
@@ -63,21 +65,12 @@ class Items(NamedTuple):
         # Sums stay far below 2**53, so they are exact in double precision.
         return np.bincount(row[place] * self.count + self.item[pair], value[place], rows * self.count).reshape(rows, self.count)
 
-    def asking(self, term: int) -> tuple[np.ndarray, Items]:
-        """The items that a term is telling for, and their pairs alone, with items numbered anew."""
-        start, end = np.searchsorted(self.term, [term, term + 1])
-        asking = np.unique(self.item[start:end][self.telling[start:end]])
-        place = np.minimum(np.searchsorted(asking, self.item), max(0, len(asking) - 1))
-        stay = asking[place] == self.item
-        return asking, Items(place[stay], self.term[stay], self.telling[stay], len(asking))
-
 
 class Search(NamedTuple):
     """An item set with what is known of the corpus."""
 
     items: Items
     weight: np.ndarray  # of each term
-    parts: np.ndarray  # into which each term's posting list is cut
     floor: np.ndarray  # score that the best documents of each item reach for sure
 
 
@@ -132,16 +125,15 @@ def _ranked(spark: SparkSession, docs: DataFrame, rows: list, k: int, wanted: Da
     valued = vectors.where(F.size("terms") > 0).select("doc_id", "terms", values.alias("values"))
     held = valued.select(F.explode(F.arrays_zip("terms", "values")).alias("x")).groupBy("x.terms").agg(
         F.count("*").alias("docs"), F.max("x.values").alias("most")).collect()
-    weight, most, holders = np.zeros((3, len(vocabulary)), np.int64)
+    weight, most = np.zeros((2, len(vocabulary)), np.int64)
     for row in held:
         weight[row.terms] = math.floor(1000 * math.log((2 * total.docs + 2) / (2 * row.docs + 1)))
-        most[row.terms], holders[row.terms] = row.most, row.docs
-    search = Search(Items(item, term, np.ones(len(item), bool), len(ids)), weight, np.maximum(1, -(-holders // PART)), np.ones(len(ids)))
+        most[row.terms] = row.most
+    search = Search(Items(item, term, np.ones(len(item), bool), len(ids)), weight, np.ones(len(ids)))
     search = search._replace(floor=_floors(valued.where(drawn(F.xxhash64("doc_id", "terms", "values"), SAMPLE)), search, k))
     search = search._replace(items=search.items._replace(telling=_telling(search, weight * most)))
     shared = spark.sparkContext.broadcast(search)
-    hits = (valued.mapInArrow(_postings(shared), f"term int, part int, {_ddl(valued, 'doc_id')}, terms array<int>, values array<long>")
-            .groupBy("term", "part").applyInArrow(_search_list(shared, k), f"item int, {_ddl(valued, 'doc_id')}, score long"))
+    hits = valued.mapInArrow(_search(shared, k), f"item int, {_ddl(valued, 'doc_id')}, score long")
     best = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
     names = spark.createDataFrame(list(enumerate(ids)), f"item int, {_ddl(wanted, 'item_id')}")
     return (hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -193,74 +185,55 @@ def _telling(search: Search, most: np.ndarray) -> np.ndarray:
     return telling
 
 
-def _postings(shared: Broadcast):
-    """Posting rows of telling terms: a document with its values of all terms that matter where this one is telling."""
+def by_similarity(row: np.ndarray, term: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+    """An order of the rows in which those most similar to the same row are together."""
+    sketch = np.bincount(row * BUCKETS + term % BUCKETS, value, rows * BUCKETS).reshape(rows, BUCKETS)
+    sketch /= np.maximum(np.linalg.norm(sketch, axis=1, keepdims=True), 1)
+    return np.argsort(np.argmax(sketch @ sketch[::BLOCK * BLOCK].T, axis=1), kind="stable")
+
+
+def _search(shared: Broadcast, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = shared.value
-        items, terms = search.items, len(search.weight)
-        # Pairs of a telling term and a term of an item that it is telling for, as one number each.
-        by_item = np.argsort(items.item, kind="stable")
-        of_item = np.split(items.term[by_item], np.searchsorted(items.item[by_item], np.arange(1, items.count)))
-        told = np.flatnonzero(items.telling)
-        matter = np.unique(np.concatenate([np.array([-1]), *(items.term[i] * terms + of_item[items.item[i]] for i in told)]))
-        telling = np.zeros(terms, bool)
-        telling[items.term[told]] = True
+        items, size = search.items, max(1, min(SEGMENT, TABLE // max(1, len(search.weight))))
+        holds = np.zeros((len(search.weight), items.count), "f4")
+        holds[items.term, items.item] = 1
+        # For each telling term the items that it is telling for, and all their terms.
+        telling = {}
+        for term in np.unique(items.term[items.telling]):
+            asking = items.item[(items.term == term) & items.telling]
+            telling[term] = asking, np.flatnonzero(holds[:, asking].any(axis=1))
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE):
-                rows = batch.slice(start, SLICE)
-                row, term, value = _flat(rows)
-                sizes = np.bincount(row, minlength=len(rows))
-                post = np.flatnonzero(telling[term])  # each becomes a posting with a choice of its document's terms
-                times, first = sizes[row[post]], (np.cumsum(sizes) - sizes)[row[post]]
-                posting = np.repeat(np.arange(len(post)), times)
-                other = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-                pair = term[post][posting] * terms + term[other]
-                stay = matter[np.minimum(np.searchsorted(matter, pair), len(matter) - 1)] == pair
-                posting, other = posting[stay], other[stay]
-                offsets = pa.array(np.searchsorted(posting, np.arange(len(post) + 1)), pa.int32())
-                part = (row[post] + start) % search.parts[term[post]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(term[post], pa.int32()), pa.array(part, pa.int32()), rows["doc_id"].take(pa.array(row[post])),
-                    pa.ListArray.from_arrays(offsets, pa.array(term[other], pa.int32())),
-                    pa.ListArray.from_arrays(offsets, pa.array(value[other]))], ["term", "part", "doc_id", "terms", "values"])
+            for start in range(0, batch.num_rows, size):
+                rows = batch.slice(start, size)
+                at, item, score = _segment(rows, search, holds, telling)
+                ids = pc.rank(rows["doc_id"], null_placement="at_start").to_numpy()
+                order = np.lexsort((ids[at], -score, item))
+                order = order[np.arange(len(order)) - np.searchsorted(item[order], item[order]) < k]
+                yield pa.RecordBatch.from_arrays([pa.array(item[order], pa.int32()), rows["doc_id"].take(pa.array(at[order])),
+                                                  pa.array(score[order].astype(np.int64))], ["item", "doc_id", "score"])
     return run
 
 
-def clustered(row: np.ndarray, term: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
-    """The block of each row: that of the most similar of some rows, one for each block."""
-    if rows <= BLOCK:
-        return np.zeros(rows, np.int64)
-    sketch = np.bincount(row * BUCKETS + term % BUCKETS, value, rows * BUCKETS).reshape(rows, BUCKETS)
-    sketch /= np.maximum(np.linalg.norm(sketch, axis=1, keepdims=True), 1)
-    return np.argmax(sketch @ sketch[::BLOCK].T, axis=1)
-
-
-def _search_list(shared: Broadcast, k: int):
-    """Search a part of one term's posting list for the items that the term is telling for."""
-    def run(rows: pa.Table) -> pa.Table:
-        search, here, terms = shared.value, rows["term"][0].as_py(), len(shared.value.weight)
-        asking, items = search.items.asking(here)
-        floor = search.floor[asking]
-        row, term, value = _flat(rows)
-        value = value * search.weight[term]
-        block = clustered(row, term, value, len(rows))
-        # The summary of a block has the greatest value of each term in it.
-        key, place = np.unique(block[row] * terms + term, return_inverse=True)
-        summary = np.zeros(len(key), np.int64)
-        np.maximum.at(summary, place, value)
-        promising = items.scores(key // terms, key % terms, summary, block.max() + 1) >= floor
-        read = promising.any(axis=1)[block][row]
-        row, term, value = row[read], term[read], value[read]
-        scores = items.scores(row, term, value, len(rows))
-        # A document with several telling terms of an item is reported from the list of the first one.
-        place, pair = items.match(term)
-        place, pair = place[items.telling[pair]], pair[items.telling[pair]]
-        first = np.full(scores.shape, terms)
-        np.minimum.at(first, (row[place], items.item[pair]), term[place])
-        at, item = np.nonzero((scores >= floor) & (first == here))
-        score, ids = scores[at, item], pc.rank(rows["doc_id"], null_placement="at_start").to_numpy()
-        order = np.lexsort((ids[at], -score, item))
-        order = order[np.arange(len(order)) - np.searchsorted(item[order], item[order]) < k]
-        return pa.table({"item": pa.array(asking[item[order]], pa.int32()), "doc_id": rows["doc_id"].take(pa.array(at[order])),
-                         "score": pa.array(score[order].astype(np.int64))})
-    return run
+def _segment(rows: pa.RecordBatch, search: Search, holds: np.ndarray, telling: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, item and score of every row that reaches the item's floor."""
+    row, term, value = _flat(rows)
+    value = value * search.weight[term]
+    place = np.empty(len(rows), np.int64)
+    place[by_similarity(row, term, value, len(rows))] = np.arange(len(rows))
+    table = np.zeros((len(rows), len(search.weight)), "f4")
+    table[place[row], term] = value * (1 + 1e-5)  # more than rounding to single precision may take off
+    order = np.lexsort((place[row], term))
+    listed, ends = place[row][order], np.searchsorted(term[order], np.arange(len(search.weight) + 1))
+    wanted = np.zeros((len(rows), search.items.count), bool)
+    for one, (asking, terms) in telling.items():
+        posting = listed[ends[one]:ends[one + 1]]
+        if len(posting):
+            summaries = np.maximum.reduceat(table[posting[:, None], terms], np.arange(0, len(posting), BLOCK))
+            promising = summaries @ holds[terms[:, None], asking] >= search.floor[asking]
+            wanted[posting[:, None], asking] |= np.repeat(promising, BLOCK, axis=0)[:len(posting)]
+    wanted = wanted[place]
+    read = wanted.any(axis=1)[row]
+    scores = search.items.scores(row[read], term[read], value[read], len(rows))
+    at, item = np.nonzero(wanted & (scores >= search.floor))
+    return at, item, scores[at, item]

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import gc
-import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -27,22 +26,24 @@ from tripforge.llm.shared import computed
 
 #: Contractions, words, numbers and other signs, each with a space before it, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries of each cache in a task's process; a full cache starts anew.
-CACHE = 1 << 17
+#: Entries of each cache in a task's process.
+CACHE = 1 << 18
 NEVER = 1 << 62
 
 
 class Cache(dict):
-    """A dictionary that works out missing entries and starts anew when it is full."""
+    """A dictionary that works out missing entries, and forgets those not used since it last was half full."""
 
     def __init__(self, work_out: Callable, limit: int = CACHE):
         super().__init__()
-        self.work_out, self.limit = work_out, limit
+        self.work_out, self.limit, self.older = work_out, limit, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.work_out(key)
+        value = self.older.get(key)
+        value = self[key] = self.work_out(key) if value is None else value
         return value
 
 
@@ -114,44 +115,52 @@ class ByteEncoder:
             (token[:n] for n in range(len(token) - 1, 0, -1) if n == 1 or token[:n] in self.matcher), ""))
         self.split = regex.compile(PATTERN).findall
         self.pieces = Cache(self._piece)
-        self.words = Cache(self._word, 1 << 12)
-        self.after_space = Cache(lambda word: self._word(" " + word))
+
+    def longest(self, text: str) -> str:
+        """The longest token that a text starts with."""
+        start = text[:self.matcher.longest_prefix(text)]  # some token starts like this
+        return start if start in self.matcher else self.shorter[start] or text[:1]
 
     def tokens(self, text: str) -> list[str]:
         """Tokens of one piece, whose bytes are given as Latin-1 characters."""
         if text in self.ids:
             return [text]
-        match = list(text)  # the longest one not tried yet, by where it starts
-        for end, (more, token) in self.matcher.iter(text):
-            match[end - more] = token  # longer ones come later
+        compatible, before, place, found = self.merges.known, "", 0, []
+        for end, (more, token) in self.matcher.iter_long(text):  # one long match after another is mostly right at once
+            found += text[place:end - more]
+            found.append(token)
+            place = end + 1
+        found += text[place:]
+        for token in found:
+            if not compatible[before, token]:
+                return self._backtracked(text)
+            before = token
+        return found
+
+    def _backtracked(self, text: str) -> list[str]:
         compatible, shorter, length = self.merges.known, self.shorter, len(text)
-        found, dead, place, before = [], set(), 0, ""
-        while place < length:
-            token = match[place]
+        found, dead, place, before, token = [], set(), 0, "", self.longest(text)
+        while True:
             while token and not (compatible[before, token] and place + len(token) not in dead):
                 token = shorter[token]
             if token:
                 found.append(token)
                 place, before = place + len(token), token
+                if place == length:
+                    return found
+                token = self.longest(text[place:])
             else:
                 dead.add(place)
                 place -= len(before)
-                match[place] = shorter[found.pop()]
+                token = shorter[found.pop()]
                 before = found[-1] if found else ""
-        return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if "  " in text:  # a longer run of white space is cut differently
-            return b"".join(map(self.words.__getitem__, re.split(r"(?<=\S)(?= \S)", text)))
-        first, *others = text.split(" ")
-        return self.words[first] + b"".join(map(self.after_space.__getitem__, others))
-
-    def _word(self, word: str) -> bytes:
-        return b"".join([self.pieces[piece] for piece in self.split(word)])
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def _piece(self, piece: str) -> bytes:
-        return b"".join([self.packed[token] for token in self.tokens(piece.encode("utf-8", "replace").decode("latin-1"))])
+        return b"".join(map(self.packed.__getitem__, self.tokens(piece.encode("utf-8", "replace").decode("latin-1"))))
 
 
 def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:

@@ -203,18 +203,31 @@ def _search(shared: Broadcast, k: int):
         for term in np.unique(items.term[items.telling]):
             asking = items.item[(items.term == term) & items.telling]
             telling[term] = asking, np.flatnonzero(holds[:, asking].any(axis=1))
-        for batch in batches:
-            for start in range(0, batch.num_rows, size):
-                rows = batch.slice(start, size)
-                at, item, score = _segment(rows, search, holds, telling)
-                ids = pc.rank(rows["doc_id"], null_placement="at_start").to_numpy()
-                order = np.lexsort((ids[at], -score, item))
-                order = order[np.arange(len(order)) - np.searchsorted(item[order], item[order]) < k]
-                yield pa.RecordBatch.from_arrays([pa.array(item[order], pa.int32()), rows["doc_id"].take(pa.array(at[order])),
-                                                  pa.array(score[order].astype(np.int64))], ["item", "doc_id", "score"])
+        for rows in segments(batches, size):
+            at, item, score = _segment(rows, search, holds, telling)
+            ids = pc.rank(rows["doc_id"], null_placement="at_start").to_numpy()
+            order = np.lexsort((ids[at], -score, item))
+            order = order[np.arange(len(order)) - np.searchsorted(item[order], item[order]) < k]
+            yield pa.RecordBatch.from_arrays([pa.array(item[order], pa.int32()), rows["doc_id"].take(pa.array(at[order])),
+                                              pa.array(score[order].astype(np.int64))], ["item", "doc_id", "score"])
     return run
 
 
+def segments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``, but for the last one."""
+    held, count = [], 0
+    for batch in batches:
+        while count + batch.num_rows >= size:
+            held.append(batch.slice(0, size - count))
+            batch = batch.slice(size - count)
+            yield pa.concat_batches(held)
+            held, count = [], 0
+        held.append(batch)
+        count += batch.num_rows
+    if count:
+        yield pa.concat_batches(held)
+
+
 def _segment(rows: pa.RecordBatch, search: Search, holds: np.ndarray, telling: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, item and score of every row that reaches the item's floor."""
     row, term, value = _flat(rows)

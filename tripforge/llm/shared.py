@@ -19,6 +19,8 @@ from tripforge.sources.tables import new_run_dir
 
 #: Rows that Python works on at a time: texts may be long, and a task has little memory beside the JVM's.
 SLICE = 256
+#: Rows that Spark hands to Python in one batch, which the executor and the Python process both hold.
+BATCH = 1024
 #: The ASCII white space that separates words.
 SPACE = " \t\n\x0b\x0c\r"
 ARROW = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary(),
@@ -42,8 +44,12 @@ def ship_package(spark: SparkSession) -> None:
     """Give the executors this package, for operators whose tasks run Python.
 
     Needed where the package is not installed on every machine; done once per
-    Spark application.
+    Spark application.  Rows with texts are large, so the session's limit on
+    the rows of an Arrow batch is also lowered to ``BATCH``, if it is higher.
     """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH:
+        spark.conf.set(rows, BATCH)
     context = spark.sparkContext
     if getattr(context, "_tripforge_shipped", False):
         return

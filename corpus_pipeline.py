@@ -16,8 +16,12 @@ from tripforge.sources.tables import read_table
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` isn't among ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), on="doc_id", how="left_anti").select(docs.columns)
+    """Rows of ``docs`` whose ``doc_id`` isn't among ``ids``; rows without an id stay.
+
+    The ids are written first, so that Spark knows their size and needn't
+    shuffle the texts if they are few.
+    """
+    return docs.join(stored(ids.select("doc_id").distinct(), "dropped"), on="doc_id", how="left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,7 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """As many copies of each document as a weighted mix of one and a half times the corpus takes."""
     mixed = mixing.mix_sources(docs, weights=(3, 1, 2), total=1.5, most=2.0).where("copies > 0")
-    taken = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("copies").alias("_copies"))
+    taken = stored(mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
+                   .agg(F.max("copies").alias("_copies")), "taken")
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source"))
     return docs.join(taken, on=same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 

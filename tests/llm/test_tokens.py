@@ -42,7 +42,7 @@ def test_a_full_cache_changes_nothing(texts):
     with open(vocabulary("byte_bpe_multi_50k.tiktoken"), "rb") as file:
         encoder = bpe.byte_encoder(file.read())
     expected = [encoder.encode(text) for text in texts[:500]]
-    for cache in (encoder.pieces, encoder.after_space, encoder.words, encoder.merges.known):
+    for cache in (encoder.pieces, encoder.merges.known):
         cache.clear()
         cache.limit = 7
     assert [encoder.encode(text) for text in texts[:500]] == expected

@@ -61,11 +61,11 @@ def test_ingest_restart_appends_nothing_twice(spark):
     row = ("B01", t, t + dt.timedelta(minutes=5), 1, 2, None, "B01", stamp)
     _write_batch(spark, landing, "fhv_a.parquet", [row, row])
     paths = ingest_feeds(spark, {"fhv": (landing, "fhv_*.parquet")}, run_dir)
-    assert read_bronze(spark, paths["fhv"]).count() == 2          # exact repeats stay
+    assert read_bronze(spark, FEEDS["fhv"], paths["fhv"]).count() == 2          # exact repeats stay
     ingest_feeds(spark, {"fhv": (landing, "fhv_*.parquet")}, run_dir)
-    assert read_bronze(spark, paths["fhv"]).count() == 2          # restart: nothing new
+    assert read_bronze(spark, FEEDS["fhv"], paths["fhv"]).count() == 2          # restart: nothing new
     _write_batch(spark, landing, "fhv_b.parquet", [row])
     ingest_feeds(spark, {"fhv": (landing, "fhv_*.parquet")}, run_dir)
-    bronze = read_bronze(spark, paths["fhv"])
+    bronze = read_bronze(spark, FEEDS["fhv"], paths["fhv"])
     assert bronze.count() == 3
     assert bronze.where(F.col("_rescued_data").isNotNull()).count() == 0

@@ -52,7 +52,7 @@ def refresh(spark: SparkSession, root: str, run_dir: str, fail_on_error: bool =
     reports = []
     for name in FEED_ORDER:
         feed = FEEDS[name]
-        bronze = read_bronze(spark, bronze_paths[name])
+        bronze = read_bronze(spark, feed, bronze_paths[name])
         silver_path = layer_path(run_dir, "silver", feed.table)
         incremental_run(spark, feed, bronze, silver_path)
         copy_to_fact(spark, feed, silver_path, layer_path(run_dir, "gold", f"fact_{feed.table}"))

@@ -9,10 +9,10 @@ ignoring case, so ``fhvhv`` is tried before ``fhv``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripforge.sources.tables import read_table
+from tripforge.sources.tables import layer_path, new_run_dir, read_table, write_table
 
 # Feed name prefixes in the order they are tried.
 FEED_PREFIXES = ("yellow", "green", "fhvhv", "fhv")
@@ -34,30 +34,31 @@ def target_dir(feed: Column) -> Column:
 
 
 def route_files(listing: DataFrame, path_col: str = "file_path") -> DataFrame:
-    """``file_path``, ``feed`` and ``target_dir`` for every routable top-level file."""
+    """Every routable top-level file with its ``feed`` and ``target_dir``; other columns stay."""
     path = F.col(path_col)
     routable = listing.where(~path.contains("/") & path.endswith(".parquet"))
-    with_feed = routable.select(path.alias("file_path"), feed_of(path).alias("feed"))
-    return with_feed.withColumn("target_dir", target_dir(F.col("feed")))
+    return routable.withColumn("feed", feed_of(path)).withColumn("target_dir", target_dir(F.col("feed")))
 
 
-def routing_counts(routed: DataFrame) -> DataFrame:
-    """Number of files routed to each directory."""
-    return routed.groupBy("target_dir").agg(F.count(F.lit(1)).alias("files"))
+def place_files(routed: DataFrame, path: str, *parts: str) -> dict[str, int]:
+    """Write routed files to ``path``, each in the partition of its feed; returns the files placed in each directory.
 
+    Within a feed they are divided further by the columns ``parts``.
 
-def list_landing(spark: SparkSession, landing_root: str) -> DataFrame:
-    """A listing of real files under ``landing_root`` (top level and nested), without their bytes."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(landing_root).select("path", "length", "modificationTime"))
-    root = landing_root.rstrip("/") + "/"
-    return files.select(
-        F.substring_index(F.col("path"), root, -1).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    The files are counted while they are written, not in a second pass.
+    """
+    feeds = (*FEED_PREFIXES, MISC)
+    placed = Observation()
+    observed = routed.observe(placed, *(F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds))
+    observed.write.mode("overwrite").partitionBy("feed", *parts).parquet(path)
+    return {f"raw_data/{feed}_trip/" if feed != MISC else "raw_data/misc/": placed.get[feed] for feed in feeds}
 
 
 def route_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Route every top-level Parquet file of the landing listing to its feed directory."""
-    return route_files(read_table(spark, root, "landed_files"))
+    run_dir = new_run_dir(spark, "route_landed_files")
+    routed = route_files(read_table(spark, root, "landed_files"))
+    counts = place_files(routed, layer_path(run_dir, "raw", "routing"))
+    report = spark.createDataFrame(list(counts.items()), "target_dir string, files long")
+    write_table(report, layer_path(run_dir, "audit", "routing_counts"))
+    return spark.read.parquet(layer_path(run_dir, "raw", "routing")).select("file_path", "feed", "target_dir")

@@ -19,30 +19,34 @@ from pyspark.sql.types import (
     DataType,
     IntegralType,
     NumericType,
-    StringType,
     StructType,
     TimestampNTZType,
     TimestampType,
 )
 
-from tripforge.functions import exact_cast, is_unconvertible
+from tripforge.functions import exact_cast
 
 RESCUED = "_rescued_data"
 
 
 def _convert(source: Column, source_type: DataType, target: DataType) -> tuple[Column, Column | None]:
-    """The converted value and a condition that is true when it was lost."""
+    """The converted value and a condition that is true when it was lost.
+
+    A number converts to another numeric type that holds the same value, and a
+    point in time to its wall-clock time.  No other change of type converts.
+    """
     if source_type == target:
         return source, None
-    name = target.simpleString()
-    if isinstance(target, IntegralType) and isinstance(source_type, (NumericType, StringType)):
-        value = exact_cast(source, name)
-    elif isinstance(target, TimestampNTZType) and isinstance(source_type, TimestampType):
-        value = source.cast(target)
-    elif isinstance(target, NumericType) and isinstance(source_type, IntegralType):
-        value = source.cast(target)
+    if isinstance(target, TimestampNTZType) and isinstance(source_type, TimestampType):
+        return source.cast(target), None
+    if isinstance(target, IntegralType) and isinstance(source_type, NumericType):
+        value = exact_cast(source, target.simpleString())
+    elif isinstance(target, NumericType) and isinstance(source_type, NumericType):
+        number = source.cast(target)
+        same = number.try_cast(source_type).eqNullSafe(source) | F.isnan(source.cast("double"))
+        value = F.when(same, number)
     else:
-        value = source.try_cast(target)
+        value = F.lit(None).cast(target)
     return value, source.isNotNull() & value.isNull()
 
 
@@ -84,8 +88,3 @@ def conform(df: DataFrame, declared: StructType, carry: Iterable[str] = ("ingest
             rescued = F.lit(None).cast("string")
         out.append(rescued.alias(RESCUED))
     return df.select(*out)
-
-
-def unconvertible_values(df: DataFrame, column: str, target: str) -> DataFrame:
-    """Rows whose ``column`` holds a value that cannot take type ``target``."""
-    return df.where(is_unconvertible(column, target))

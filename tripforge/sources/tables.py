@@ -54,10 +54,10 @@ def layer_path(run_dir: str, layer: str, table: str) -> str:
     return f"{run_dir}/{layer}/{table}"
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, **options) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.options(**options).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) \
                 or "UNABLE_TO_INFER_SCHEMA" in str(exc):
@@ -78,14 +78,8 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for local checks in tests and tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = [
     "layer_path",
-    "local_path",
     "new_run_dir",
     "read_if_exists",
     "read_table",

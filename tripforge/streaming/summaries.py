@@ -21,7 +21,7 @@ from tripforge.plans.gold import SUMMARY_SCHEMA, read_summary, refresh_daily
 from tripforge.plans.silver import PARTITION, with_partition
 from tripforge.sources.feeds import FEEDS, Feed
 from tripforge.sources.tables import layer_path, new_run_dir, read_if_exists, table_path
-from tripforge.streaming.ingest import feed_stream
+from tripforge.streaming.ingest import new_files, start_drain
 
 WINDOW_COLUMNS = ("window_start", "hvfhs_license_num", "PULocationID", "trips", "fare_total")
 
@@ -33,15 +33,6 @@ def apply_clean_batch(spark: SparkSession, feed: Feed, batch: DataFrame, silver_
     return cleaned
 
 
-def run_stream(spark: SparkSession, stream: DataFrame, process, checkpoint: str) -> None:
-    """Drain everything available through ``process(batch, batch_id)``, then stop."""
-    query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-
-
 def stream_daily_summary(spark: SparkSession, source_dir: str, file_glob: str | None, run_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the yellow daily summary from a stream of yellow trip files."""
@@ -55,8 +46,8 @@ def stream_daily_summary(spark: SparkSession, source_dir: str, file_glob: str |
         refresh_daily(spark, silver_path, summary_path, arrived=cleaned)
         cleaned.unpersist()
 
-    stream = feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    run_stream(spark, stream, process, layer_path(run_dir, "_checkpoints", "yellow_daily_summary"))
+    files = new_files(spark, source_dir, file_glob, max_files_per_trigger)
+    start_drain(spark, feed, files, process, layer_path(run_dir, "_checkpoints", "yellow_daily_summary")).awaitTermination()
     out = read_summary(spark, summary_path)
     return out if out is not None else spark.createDataFrame([], SUMMARY_SCHEMA)
 
@@ -97,8 +88,8 @@ def stream_hourly_windows(spark: SparkSession, source_dir: str, file_glob: str |
         refresh_windows(spark, silver_path, windows_path, cleaned)
         cleaned.unpersist()
 
-    stream = feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    run_stream(spark, stream, process, layer_path(run_dir, "_checkpoints", "fhvhv_hourly_windows"))
+    files = new_files(spark, source_dir, file_glob, max_files_per_trigger)
+    start_drain(spark, feed, files, process, layer_path(run_dir, "_checkpoints", "fhvhv_hourly_windows")).awaitTermination()
     table = read_if_exists(spark, windows_path)
     if table is None:
         return spark.createDataFrame(

@@ -7,7 +7,15 @@ import datetime as dt
 
 import pytest
 
-from tripforge.operators.history import SnapshotError, apply_snapshot, as_of_lookup, history_from_loads
+from tripforge.operators.history import (
+    SnapshotError,
+    apply_snapshot,
+    as_of_lookup,
+    history_from_loads,
+    run_snapshot,
+    stored_history,
+)
+from tripforge.sources.tables import new_run_dir
 
 UTC = dt.timezone.utc
 L1 = dt.datetime(2025, 1, 1, tzinfo=UTC)
@@ -80,3 +88,16 @@ def test_as_of_lookup_no_fan_out(spark):
     got = [(r["zone"], r["z"], r["sz"]) for r in out]
     assert sorted(got, key=str) == sorted([(1, "A", "Yellow"), (2, "B", None), (2, "B", "Boro"),
                                            (3, None, None), (9, None, None), (None, None, None)], key=str)
+
+
+def test_stored_history_follows_run_by_run(spark):
+    path = f"{new_run_dir(spark, 't_history')}/snapshots"
+    src = loads(spark)
+    for stamp in (L1, L2, L2, L3):  # a repeated run changes nothing
+        run_snapshot(spark, path, src.where(src.loaded_at == stamp), "LocationID", TRACKED, stamp)
+    history = stored_history(spark, path)[0]
+    assert history.exceptAll(history_from_loads(src, "LocationID", TRACKED).select(history.columns)).isEmpty()
+    assert history.count() == 8
+    with pytest.raises(SnapshotError):
+        run_snapshot(spark, path, src.where(src.loaded_at == L2), "LocationID", TRACKED, L2)
+    assert stored_history(spark, path)[0].exceptAll(history).isEmpty()

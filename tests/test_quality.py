@@ -5,7 +5,9 @@ The rows here are made up for the tests.
 
 import pytest
 
-from tripforge.operators.quality import CheckFailed, assert_checks, run_checks, violating_rows
+from pyspark.sql import functions as F
+
+from tripforge.operators.quality import CheckFailed, pass_gate, run_checks, violating_rows, with_gate
 from tripforge.sources.feeds import Check
 
 CHECKS = (
@@ -38,10 +40,12 @@ def test_clean_and_empty_tables_pass(spark):
 
 def test_gate_raises_only_on_errors(spark):
     df = spark.createDataFrame([("a", 3, 1.0)], "id string, code int, amount double")
-    assert_checks(run_checks(spark, df, CHECKS))  # only a warning
+    report = run_checks(spark, df, CHECKS).withColumn("feed", F.lit("made up"))
+    pass_gate(report)  # only a warning
+    assert {row.gate for row in with_gate(report).collect()} == {"open"}
     bad = spark.createDataFrame([("a", 1, -1.0)], "id string, code int, amount double")
     with pytest.raises(CheckFailed):
-        assert_checks(run_checks(spark, bad, CHECKS))
+        pass_gate(run_checks(spark, bad, CHECKS).withColumn("feed", F.lit("made up")))
 
 
 def test_violating_rows_match_counts(spark):

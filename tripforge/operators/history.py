@@ -13,12 +13,17 @@ existing history, for runs that arrive one at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripforge.functions import instant_micros, surrogate_key, wall_clock_micros
+from tripforge.sources.tables import read_if_exists
+
+#: Partition column of a stored history: the snapshot run that wrote it, as epoch microseconds.
+AS_OF = "_as_of"
 
 
 class SnapshotError(ValueError):
@@ -118,6 +123,31 @@ def apply_snapshot(history: DataFrame | None, source: DataFrame, key: str,
             .unionByName(to_open.select(*cols)))
 
 
+def stored_history(spark: SparkSession, path: str, before=None) -> tuple[DataFrame | None, int | None]:
+    """The history as the last snapshot run left it, or the last one before ``before``, and that run's ``as_of`` in microseconds."""
+    runs = read_if_exists(spark, path)
+    if runs is None:
+        return None, None
+    earlier = runs if before is None else runs.where(F.col(AS_OF) < before)
+    last = earlier.agg(F.max(AS_OF)).first()[0]
+    return (None, None) if last is None else (runs.where(F.col(AS_OF) == last).drop(AS_OF), last)
+
+
+def run_snapshot(spark: SparkSession, path: str, source: DataFrame, key: str, tracked: Sequence[str], as_of: dt.datetime) -> None:
+    """Bring the history stored at ``path`` up to date with the rows that a lookup holds at ``as_of``.
+
+    The lookup needn't keep its past, as the history does.  A run earlier than
+    the last one is refused; repeating the last one replaces what it wrote.
+    An empty lookup closes every version.
+    """
+    at = round(as_of.timestamp() * 1_000_000)
+    last = stored_history(spark, path)[1]
+    if last is not None and at < last:
+        raise SnapshotError(f"as_of {as_of} precedes the last snapshot run")
+    history = apply_snapshot(stored_history(spark, path, before=at)[0], source, key, tracked, as_of)
+    history.coalesce(1).write.mode("overwrite").parquet(f"{path}/{AS_OF}={at}")
+
+
 def current_rows(history: DataFrame) -> DataFrame:
     """Open versions only: at most one per key."""
     return history.where(F.col("valid_to").isNull())
@@ -131,8 +161,8 @@ def as_of_lookup(facts: DataFrame, history: DataFrame, fact_key: str, history_ke
     is open); a key's earliest version also covers all earlier times.  A fact
     without a time matches no version.
     Versions of a key never overlap, so each fact keeps exactly one row.  The
-    history is bounded by keys times loads and is broadcast after a size
-    check; the condition is evaluated inside the broadcast hash join.
+    history is bounded by keys times loads; read from a written table its size
+    is known, and Spark broadcasts it instead of shuffling the facts by key.
     """
     first = Window.partitionBy(history_key)
     hist = history.select(

@@ -35,7 +35,7 @@ def newer_than(df: DataFrame, watermark, column: str) -> DataFrame:
     return df.where(F.col(column) > F.lit(watermark))
 
 
-def _partition_filter(column: str, values: Sequence) -> Column:
+def partition_filter(column: str, values: Sequence) -> Column:
     """Null-safe membership, so the NULL partition can be selected too."""
     present = [v for v in values if v is not None]
     cond = F.col(column).isin(present) if present else F.lit(False)
@@ -45,23 +45,25 @@ def _partition_filter(column: str, values: Sequence) -> Column:
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str,
-           partition_by: str, columns: Sequence[str]) -> int:
+           partition_by: str, columns: Sequence[str], touched: Sequence | None = None) -> int:
     """Replace matching rows whole, insert new ones, delete nothing.
 
-    ``batch`` must be unique on ``key`` and carry ``partition_by``.  Returns
+    ``batch`` must be unique on ``key`` and carry ``partition_by``; ``touched``
+    are its partitions, if they are known already.  Returns
     the number of partitions rewritten (0 when the batch is empty).
     """
     batch = batch.select(*columns, partition_by)
     # The touched partitions are calendar months: a short list whatever the
     # data volume, so it is fine to bring it to the driver for pruning.
-    touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
     if not touched:
         return 0
     target = read_if_exists(spark, path)
     if target is None:
         merged = batch
     else:
-        current = target.where(_partition_filter(partition_by, touched)).select(*columns, partition_by)
+        current = target.where(partition_filter(partition_by, touched)).select(*columns, partition_by)
         survivors = current.join(batch.select(key), on=key, how="left_anti")
         merged = survivors.unionByName(batch)
     write_table(merged, path, partition_by=partition_by)

@@ -73,12 +73,17 @@ def run_checks(spark: SparkSession, df: DataFrame, checks: Sequence[Check]) -> D
     )
 
 
-def assert_checks(report: DataFrame) -> DataFrame:
-    """Raise :class:`CheckFailed` when an error-severity check has violations."""
-    failed = [r["check_name"] for r in report.where(F.col("status") == "error").select("check_name").collect()]
+def with_gate(report: DataFrame) -> DataFrame:
+    """Add ``gate`` to a written report: closed in every row if any check has status ``error``, else open."""
+    closed = not report.where(F.col("status") == "error").isEmpty()
+    return report.withColumn("gate", F.lit("closed" if closed else "open"))
+
+
+def pass_gate(report: DataFrame) -> None:
+    """Raise :class:`CheckFailed`, naming the checks with status ``error``, if there are any."""
+    failed = [".".join(row) for row in report.where(F.col("status") == "error").select("feed", "check_name").collect()]
     if failed:
         raise CheckFailed("failed checks: " + ", ".join(sorted(failed)))
-    return report
 
 
 def violating_rows(df: DataFrame, checks: Sequence[Check], identity: Sequence[str]) -> DataFrame:

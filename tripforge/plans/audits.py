@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tripforge.functions import is_unconvertible, month_start, utc_date
 from tripforge.operators.cleaning import label_rows
-from tripforge.operators.quality import run_checks, violating_rows
+from tripforge.operators.quality import run_checks, violating_rows, with_gate
 from tripforge.plans.silver import clean_trips
 from tripforge.sources.feeds import FEEDS, INGESTION_AT, Feed
 from tripforge.sources.lookups import load_lookup
@@ -69,6 +70,13 @@ def fhvhv_silver_checks(spark: SparkSession, root: str) -> DataFrame:
     return silver_checks(spark, root, "fhvhv")
 
 
+def silver_checks_gate(spark: SparkSession, root: str) -> DataFrame:
+    """All assertions of the four clean tables, and whether they let the refresh publish them."""
+    path = layer_path(new_run_dir(spark, "silver_checks_gate"), "audit", "silver_checks")
+    write_table(_union([silver_checks(spark, root, name).withColumn("feed", F.lit(name)) for name in FEED_ORDER]), path)
+    return with_gate(spark.read.parquet(path)).select("feed", "check_name", "severity", "violations", "status", "gate")
+
+
 def yellow_check_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every clean yellow trip that breaks an assertion, one row per broken check."""
     feed = FEEDS["yellow"]
@@ -93,6 +101,29 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
+def column_profile(bronze: DataFrame) -> DataFrame:
+    """Rows, NULLs and exact number of different values of every column and load.
+
+    Each row becomes narrow pairs of a column and a value, and every task
+    reduces them to the pairs it has seen before they are shuffled.
+    """
+    fields = [field for field in bronze.schema if field.name != INGESTION_AT]
+    # 0.0 and -0.0 are one value; all others differ in their text if they differ.
+    values = [(F.col(f"`{f.name}`") + 0.0 if isinstance(f.dataType, DoubleType) else F.col(f"`{f.name}`")).cast("string") for f in fields]
+    pairs = bronze.select(INGESTION_AT, F.posexplode(F.array(*values)).alias("place", "value"))
+    counted = pairs.groupBy(INGESTION_AT, "place", "value").agg(F.count("*").alias("rows"))
+    names = F.array(*(F.lit(f.name) for f in fields))
+    return counted.groupBy(INGESTION_AT, "place").agg(
+        F.sum("rows").alias("total_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_rows"),
+        F.count("value").alias("distinct_values")).select(
+        INGESTION_AT, names[F.col("place")].alias("column_name"), "total_rows", "null_rows", "distinct_values")
+
+
+def bronze_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every delivered column of every feed and load."""
+    return _union([column_profile(read_table(spark, root, FEEDS[name].table)).select(F.lit(name).alias("feed"), "*") for name in FEED_ORDER])
+
+
 QUARANTINE_COLUMNS = (
     "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
     "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from tripforge.operators.history import as_of_lookup, current_lookup, current_rows, history_from_loads
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripforge.operators.history import (
+    as_of_lookup,
+    check_unique_per_load,
+    current_lookup,
+    current_rows,
+    history_from_loads,
+    run_snapshot,
+    stored_history,
+)
 from tripforge.plans.silver import clean_trips
 from tripforge.sources.feeds import FEEDS
 from tripforge.sources.lookups import LOOKUPS, load_lookup
@@ -15,38 +26,63 @@ VENDOR_TRACKED = ("vendor_name", "vendor_full_name", "tpep_provider")
 ZONE_COLUMNS = ("LocationID", "Borough", "Zone", "service_zone", "scd_id", "valid_from", "valid_to")
 VENDOR_COLUMNS = ("VendorId", "vendor_name", "vendor_full_name", "tpep_provider", "scd_id",
                   "valid_from", "valid_to")
+HISTORIES = {"zone_loads": (ZONE_TRACKED, ZONE_COLUMNS), "vendor_loads": (VENDOR_TRACKED, VENDOR_COLUMNS)}
+LOADED_AT = "loaded_at"
+
+
+def _written_history(spark: SparkSession, root: str, name: str, tracked: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    # Written first, so that its size is known and Spark broadcasts it to the trips instead of shuffling them by key.
+    path = layer_path(new_run_dir(spark, name), "snapshots", LOOKUPS[name].dimension)
+    write_table(history_from_loads(load_lookup(spark, root, name), LOOKUPS[name].key, tracked).select(*columns).coalesce(1), path)
+    return spark.read.parquet(path)
 
 
 def zone_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of every zone across the zone lookup loads."""
-    loads = load_lookup(spark, root, "zone_loads")
-    return history_from_loads(loads, "LocationID", ZONE_TRACKED).select(*ZONE_COLUMNS)
+    return _written_history(spark, root, "zone_loads", ZONE_TRACKED, ZONE_COLUMNS)
 
 
 def vendor_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of every vendor across the vendor lookup loads."""
-    loads = load_lookup(spark, root, "vendor_loads")
-    return history_from_loads(loads, "VendorId", VENDOR_TRACKED).select(*VENDOR_COLUMNS)
+    return _written_history(spark, root, "vendor_loads", VENDOR_TRACKED, VENDOR_COLUMNS)
+
 
+def follow_lookup(spark: SparkSession, root: str, name: str, run_dir: str) -> DataFrame:
+    """Apply the lookup's loads since the last snapshot run, one run each, and copy the history to its gold dimension.
 
-def _publish_history(spark: SparkSession, history: DataFrame, name: str, columns) -> DataFrame:
-    run_dir = new_run_dir(spark, name)
-    snapshot_path = layer_path(run_dir, "snapshots", f"snap_{name}")
-    write_table(history, snapshot_path)
-    snapshot = spark.read.parquet(snapshot_path)
-    gold_path = layer_path(run_dir, "gold", name)
-    write_table(snapshot, gold_path)
-    return spark.read.parquet(gold_path).select(*columns)
+    Nothing is written if a load has two different rows for one key.
+    """
+    lookup, tracked, columns = LOOKUPS[name], *HISTORIES[name]
+    loads = load_lookup(spark, root, name)
+    check_unique_per_load(loads.distinct(), lookup.key, LOADED_AT)
+    path = layer_path(run_dir, "snapshots", f"snap_{lookup.dimension}")
+    last = stored_history(spark, path)[1]
+    fresh = loads if last is None else loads.where(F.unix_micros(LOADED_AT) > last)
+    for row in fresh.select(LOADED_AT).distinct().orderBy(LOADED_AT).collect():  # loads are few
+        run_snapshot(spark, path, loads.where(F.col(LOADED_AT) == row[0]), lookup.key, tracked, row[0])
+    history = stored_history(spark, path)[0]
+    if history is None:
+        history = history_from_loads(loads, lookup.key, tracked)
+    write_table(history.select(*columns).coalesce(1), layer_path(run_dir, "gold", lookup.dimension))
+    return spark.read.parquet(layer_path(run_dir, "gold", lookup.dimension))
 
 
 def dim_taxi_zone_history(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of the zone lookup, written as a snapshot and a gold dimension."""
-    return _publish_history(spark, zone_history(spark, root), "dim_taxi_zone", ZONE_COLUMNS)
+    """Type-2 history of the zone lookup, kept run by run and published as a gold dimension."""
+    return follow_lookup(spark, root, "zone_loads", new_run_dir(spark, "dim_taxi_zone"))
 
 
 def dim_vendor_history(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of the vendor lookup, written as a snapshot and a gold dimension."""
-    return _publish_history(spark, vendor_history(spark, root), "dim_vendor", VENDOR_COLUMNS)
+    """Type-2 history of the vendor lookup, kept run by run and published as a gold dimension."""
+    return follow_lookup(spark, root, "vendor_loads", new_run_dir(spark, "dim_vendor"))
+
+
+def yellow_vendor_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Clean yellow trips with the vendor's names and provider status valid at pickup time."""
+    feed = FEEDS["yellow"]
+    found = as_of_lookup(clean_trips(spark, root, "yellow").select(*feed.key), vendor_history(spark, root), "VendorID", "VendorId",
+                         feed.pickup, {**{name: name for name in VENDOR_TRACKED}, "valid_from": "version_valid_from"})
+    return found.select(*feed.key, *VENDOR_TRACKED, "version_valid_from")
 
 
 def zones_as_of(trips: DataFrame, zones: DataFrame, pickup: str, prefix_columns: dict) -> DataFrame:
@@ -113,18 +149,3 @@ def fhvhv_zone_enriched(spark: SparkSession, root: str) -> DataFrame:
     zones_now = current_rows(zone_history(spark, root))
     out = _current_zone_names(trips, zones_now, "PULocationID", "DOLocationID")
     return out.select(*feed.key, "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough")
-
-
-__all__ = [
-    "LOOKUPS",
-    "dim_taxi_zone_history",
-    "dim_vendor_history",
-    "fhvhv_zone_enriched",
-    "green_star_enriched",
-    "star_enriched",
-    "vendor_history",
-    "yellow_star_enriched",
-    "yellow_zone_as_of",
-    "zone_history",
-    "zones_as_of",
-]

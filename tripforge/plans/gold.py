@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripforge.functions import month_start, pickup_date, surrogate_key
+from tripforge.functions import elapsed_seconds, month_start, pickup_date, surrogate_key
 from tripforge.operators.merge import high_watermark, newer_than, semi_join_null_safe, upsert
 from tripforge.plans.silver import (
     PARTITION,
@@ -140,8 +142,37 @@ def fact_trips(spark: SparkSession, root: str, name: str, run_dir: str) -> DataF
     return out if out is not None else spark.createDataFrame([], clean_trips(spark, root, name).schema)
 
 
+#: Distance, fare, tips and tolls of a trip, by feed.
+COMMON_MEASURES = {
+    "yellow": ("trip_distance", "fare_amount", "tip_amount", "tolls_amount"),
+    "green": ("trip_distance", "fare_amount", "tip_amount", "tolls_amount"),
+    "fhv": None,
+    "fhvhv": ("trip_miles", "base_passenger_fare", "tips", "tolls"),
+}
+
+
+def common_trips(trips: DataFrame, name: str) -> DataFrame:
+    """Clean trips of one feed in the columns that all feeds share."""
+    feed, names = FEEDS[name], COMMON_MEASURES["yellow"]
+    measures = [F.col(c).alias(to) for c, to in zip(COMMON_MEASURES[name] or (), names)] or [
+        F.lit(None).cast("double").alias(to) for to in names]
+    return trips.select(
+        F.lit(name).alias("feed"), F.col(feed.id_column).alias("trip_id"), F.col(feed.pickup).alias("pickup_datetime"),
+        F.col(feed.dropoff).alias("dropoff_datetime"), F.col(feed.pickup_zone).cast("long").alias("pickup_location_id"),
+        F.col(feed.dropoff_zone).cast("long").alias("dropoff_location_id"),
+        elapsed_seconds(feed.pickup, feed.dropoff).alias("duration_seconds"), *measures, INGESTION_AT)
+
+
 # ------------------------------------------------------------- query entry points
 
+def fact_all_trips(spark: SparkSession, root: str) -> DataFrame:
+    """One fact over the clean trips of all four feeds, written by feed and pickup month."""
+    path = layer_path(new_run_dir(spark, "fact_all_trips"), "gold", "fact_all_trips")
+    trips = reduce(DataFrame.unionByName, [common_trips(clean_trips(spark, root, name), name) for name in COMMON_MEASURES])
+    trips.withColumn(PARTITION, month_start("pickup_datetime")).write.partitionBy("feed", PARTITION).parquet(path)
+    return spark.read.parquet(path).select(*trips.columns)
+
+
 def yellow_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Gold daily summary of clean yellow trips, rebuilt in full."""
     path = layer_path(new_run_dir(spark, "yellow_daily_summary"), "gold", "fact_yellow_daily")
@@ -204,23 +235,3 @@ def dim_rate_code(spark: SparkSession, root: str) -> DataFrame:
 def dim_trip_type(spark: SparkSession, root: str) -> DataFrame:
     """Trip type dimension: a typed copy of its lookup."""
     return publish_dimension(spark, root, "trip_types")
-
-
-__all__ = [
-    "SUMMARY_COLUMNS",
-    "SUMMARY_SCHEMA",
-    "copy_to_fact",
-    "daily_summary",
-    "dim_payment_type",
-    "dim_rate_code",
-    "dim_trip_type",
-    "fact_fhv_trips",
-    "fact_fhvhv_trips",
-    "fact_green_trips",
-    "fact_trips",
-    "fact_yellow_trips",
-    "refresh_daily",
-    "with_partition",
-    "yellow_daily_refresh",
-    "yellow_daily_summary",
-]

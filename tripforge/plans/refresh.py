@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripforge.operators.quality import assert_checks, run_checks
-from tripforge.plans.dimensions import VENDOR_COLUMNS, ZONE_COLUMNS, vendor_history, zone_history
+from tripforge.operators.quality import pass_gate, run_checks, with_gate
+from tripforge.plans.dimensions import follow_lookup
 from tripforge.plans.gold import copy_to_fact, refresh_daily
 from tripforge.plans.silver import incremental_run, read_silver
 from tripforge.sources.feeds import FEEDS
@@ -26,12 +26,13 @@ from tripforge.streaming.ingest import ingest_feeds, read_bronze
 FEED_ORDER = ("yellow", "green", "fhv", "fhvhv")
 
 
-def refresh(spark: SparkSession, root: str, run_dir: str, fail_on_error: bool = False) -> DataFrame:
+def refresh(spark: SparkSession, root: str, run_dir: str, gated: bool = False) -> DataFrame:
     """Run every step against the tables under ``run_dir``; returns the assertion report.
 
     ``root`` holds the raw inputs: the landing listing, one Parquet dataset
-    per feed and the lookup loads.  With ``fail_on_error`` the job raises
-    when an error-severity assertion fails, after the tables are written.
+    per feed and the lookup loads.  A ``gated`` refresh fails when an
+    error-severity assertion does, after the report is written, so nothing
+    that follows publishes these tables.
     """
     routed = route_files(read_table(spark, root, "landed_files"))
     write_table(routed, layer_path(run_dir, "raw", "routing"))
@@ -42,12 +43,8 @@ def refresh(spark: SparkSession, root: str, run_dir: str, fail_on_error: bool =
     for name in ("rate_codes", "payment_types", "trip_types"):
         lookup = LOOKUPS[name]
         write_table(load_lookup(spark, root, name), layer_path(run_dir, "gold", lookup.dimension))
-    write_table(zone_history(spark, root).select(*ZONE_COLUMNS),
-                layer_path(run_dir, "snapshots", "snap_dim_taxi_zone"))
-    write_table(vendor_history(spark, root).select(*VENDOR_COLUMNS),
-                layer_path(run_dir, "snapshots", "snap_dim_vendor"))
-    for snap, dim in (("snap_dim_taxi_zone", "dim_taxi_zone"), ("snap_dim_vendor", "dim_vendor")):
-        write_table(spark.read.parquet(layer_path(run_dir, "snapshots", snap)), layer_path(run_dir, "gold", dim))
+    for name in ("zone_loads", "vendor_loads"):
+        follow_lookup(spark, root, name, run_dir)
 
     reports = []
     for name in FEED_ORDER:
@@ -66,10 +63,10 @@ def refresh(spark: SparkSession, root: str, run_dir: str, fail_on_error: bool =
         out = out.unionByName(r)
     report_path = layer_path(run_dir, "audit", "silver_checks")
     write_table(out, report_path)
-    result = spark.read.parquet(report_path)
-    if fail_on_error:
-        assert_checks(result)
-    return result.select("feed", "check_name", "kind", "column_name", "severity", "violations", "status")
+    result = with_gate(spark.read.parquet(report_path))
+    if gated:
+        pass_gate(result)
+    return result.select("feed", "check_name", "kind", "column_name", "severity", "violations", "status", "gate")
 
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -70,8 +71,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
 
     Dynamic partition overwrite stages the new files and swaps the touched
     partitions at commit, so a table can be rewritten from a plan that reads
-    its own untouched partitions.
+    its own untouched partitions.  Rows are dealt out by partition first: small
+    partitions become one file each, and large ones are split over several tasks.
     """
+    if partition_by:
+        df = df.hint("rebalance", F.col(partition_by))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)

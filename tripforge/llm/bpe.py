@@ -114,7 +114,7 @@ class ByteEncoder:
         self.shorter = Cache(lambda token: next(
             (token[:n] for n in range(len(token) - 1, 0, -1) if n == 1 or token[:n] in self.matcher), ""))
         self.split = regex.compile(PATTERN).findall
-        self.pieces = Cache(self._piece)
+        self.pieces = Cache(self._piece, 2 * CACHE)
 
     def longest(self, text: str) -> str:
         """The longest token that a text starts with."""

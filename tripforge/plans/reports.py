@@ -2,8 +2,7 @@
 
 Every report is a pre-aggregating ``groupBy`` (partial aggregation before the
 shuffle, so a hot pickup zone costs one row per task), optionally followed by
-a window over the already small aggregate.  Lookups are broadcast after a
-size check.
+a window over the already small aggregate.
 """
 
 from __future__ import annotations

@@ -21,7 +21,8 @@ def texts():
     """Random strings of awkward pieces, made up for the test."""
     random.seed(9)
     short = ["".join(random.choices(PIECES, k=random.randint(0, 14))) for _ in range(4000)]
-    return [*short, "", "a" * 5000, "=" * 5001 + "ab" * 900, "word " * 20_000]
+    return [*short, "", "a" * 5000, "=" * 5001 + "ab" * 900, "word " * 20_000,
+            "a  b \n c\u3000 d \u00a0e\x1c f\x85 g", " a", "a ", " ", "\n \n"]
 
 
 def test_encoding_equals_merging(texts):
@@ -29,20 +30,20 @@ def test_encoding_equals_merging(texts):
     with open(path, "rb") as file:
         content = file.read()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
-    tokens = {i: token for token, i in ranks.items()}
+    decoder = bpe.ByteDecoder(ranks)
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoder = bpe.byte_encoder(content)
     for text in texts:
         ids = encoder.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), repr(text[:50])
-        assert bpe.decode(ids, tokens) == text.encode()
+        assert decoder.decode(ids) == text.encode()
 
 
 def test_a_full_cache_changes_nothing(texts):
     with open(vocabulary("byte_bpe_multi_50k.tiktoken"), "rb") as file:
         encoder = bpe.byte_encoder(file.read())
     expected = [encoder.encode(text) for text in texts[:500]]
-    for cache in (encoder.pieces, encoder.merges.known):
+    for cache in (encoder.words, encoder.pieces, encoder.merges.known):
         cache.clear()
         cache.limit = 7
     assert [encoder.encode(text) for text in texts[:500]] == expected

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import gc
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -26,8 +27,14 @@ from tripforge.llm.shared import computed
 
 #: Contractions, words, numbers and other signs, each with a space before it, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A space between two signs that aren't white space: it always belongs to what comes after it.
+BORDER = re.compile(r"(?<=\S) (?=\S)")
+#: A space that is no such border.
+OTHER_SPACE = re.compile(r"\s | \s|^ | $")
 #: Entries of each cache in a task's process.
 CACHE = 1 << 18
+#: Longest text that is kept in a cache; longer ones hardly come twice and would fill the memory.
+KEPT = 64
 NEVER = 1 << 62
 
 
@@ -39,6 +46,8 @@ class Cache(dict):
         self.work_out, self.limit, self.older = work_out, limit, {}
 
     def __missing__(self, key):
+        if len(key) > KEPT:
+            return self.work_out(key)
         if len(self) >= self.limit // 2:
             self.older = dict(self)
             self.clear()
@@ -91,11 +100,21 @@ class Merges:
         It doesn't if something at the right edge of ``a`` merges with
         something at the left edge of ``b`` before either is merged on its own
         side.  Of equal ranks the leftmost merge comes first.  ``a`` may be
-        empty, at the start of a text.
+        empty, at the start of a text.  Only what stands at both edges at the
+        same time can merge, so the two edges are walked back in time together.
         """
-        return not any(
-            (rank := self.rank(x, y)) is not None and (at := max(rank, since_x, since_y)) < until_x and at <= until_y
-            for x, since_x, until_x in self.edges[a, 1] for y, since_y, until_y in self.edges[b, 0])
+        left, right = self.edges[a, 1], self.edges[b, 0]
+        i = j = 0
+        while i < len(left) and j < len(right):
+            (x, since_x, until_x), (y, since_y, until_y) = left[i], right[j]
+            rank = self.rank(x, y)
+            if rank is not None and (at := max(rank, since_x, since_y)) < until_x and at <= until_y:
+                return False
+            if since_x >= since_y:
+                i += 1
+            else:
+                j += 1
+        return True
 
 
 class ByteEncoder:
@@ -106,49 +125,38 @@ class ByteEncoder:
         self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
         self.merges = Merges(lambda a, b: self.ids.get(a + b))
         self.matcher = ahocorasick.Automaton()
-        for token in self.ids:
-            if len(token) > 1 and self.merges.last_merge(token):  # others can't come out of merging
-                self.matcher.add_word(token, (len(token) - 1, token))
+        #: The longest token that each start of a token starts with, and the next shorter one for each token.
+        self.longest, self.shorter = {}, {}
+        for token in sorted(self.ids):  # what a token starts with comes before it
+            if len(token) == 1 or self.merges.last_merge(token):  # others can't come out of merging
+                self.matcher.add_word(token, True)
+                best = ""
+                for n in range(1, len(token)):
+                    best = self.longest.setdefault(token[:n], best)
+                self.longest[token], self.shorter[token] = token, best
         self.matcher.make_automaton()
-        #: The longest token that a token starts with, other than itself; empty for a single symbol.
-        self.shorter = Cache(lambda token: next(
-            (token[:n] for n in range(len(token) - 1, 0, -1) if n == 1 or token[:n] in self.matcher), ""))
+        self.width = max(map(len, self.longest))
         self.split = regex.compile(PATTERN).findall
-        self.pieces = Cache(self._piece, 2 * CACHE)
-
-    def longest(self, text: str) -> str:
-        """The longest token that a text starts with."""
-        start = text[:self.matcher.longest_prefix(text)]  # some token starts like this
-        return start if start in self.matcher else self.shorter[start] or text[:1]
+        self.pieces = Cache(self._piece)
+        self.words = Cache(self._word, 2 * CACHE)
 
     def tokens(self, text: str) -> list[str]:
         """Tokens of one piece, whose bytes are given as Latin-1 characters."""
         if text in self.ids:
             return [text]
-        compatible, before, place, found = self.merges.known, "", 0, []
-        for end, (more, token) in self.matcher.iter_long(text):  # one long match after another is mostly right at once
-            found += text[place:end - more]
-            found.append(token)
-            place = end + 1
-        found += text[place:]
-        for token in found:
-            if not compatible[before, token]:
-                return self._backtracked(text)
-            before = token
-        return found
-
-    def _backtracked(self, text: str) -> list[str]:
-        compatible, shorter, length = self.merges.known, self.shorter, len(text)
-        found, dead, place, before, token = [], set(), 0, "", self.longest(text)
+        start, longest, shorter, compatible = self.matcher.longest_prefix, self.longest, self.shorter, self.merges.known
+        found, dead, place, before, width, length = [], set(), 0, "", self.width, len(text)
+        token = longest[text[:start(text[:width])]]
         while True:
             while token and not (compatible[before, token] and place + len(token) not in dead):
                 token = shorter[token]
             if token:
                 found.append(token)
-                place, before = place + len(token), token
+                place += len(token)
                 if place == length:
                     return found
-                token = self.longest(text[place:])
+                before, rest = token, text[place:place + width]
+                token = longest[rest[:start(rest)]]
             else:
                 dead.add(place)
                 place -= len(before)
@@ -157,15 +165,45 @@ class ByteEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+        first, *words = BORDER.split(text) if OTHER_SPACE.search(text) else text.split(" ")
+        return self._joined(self.split(first)) + b"".join(map(self.words.__getitem__, words))
+
+    def _word(self, word: str) -> bytes:
+        """Ids of what stands between two borders, with the space before it."""
+        piece, *others = self.split(" " + word)
+        return self.words[piece[1:]] + self._joined(others) if others else self._piece(piece)
+
+    def _joined(self, pieces: list[str]) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def _piece(self, piece: str) -> bytes:
         return b"".join(map(self.packed.__getitem__, self.tokens(piece.encode("utf-8", "replace").decode("latin-1"))))
 
 
-def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
-    """Bytes of a text from its packed ids and the bytes of each token."""
-    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+class ByteDecoder:
+    """Decoder for a vocabulary given as token bytes and ids."""
+
+    def __init__(self, ids: dict[bytes, int]):
+        self.content = np.frombuffer(b"".join(ids), np.uint8)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        places = np.fromiter(ids.values(), np.int64, len(ids))
+        self.lengths, self.starts = np.zeros((2, places.max() + 1), np.int64)
+        self.lengths[places] = lengths
+        if not self.lengths.all():
+            raise ValueError("the ids of a vocabulary must run from 0 without gaps")
+        self.starts[places] = lengths.cumsum() - lengths
+
+    def decode(self, ids: bytes) -> bytes:
+        """Bytes of a text from its packed ids, some at a time, as each byte's place takes more memory than the byte."""
+        ids = np.frombuffer(ids, "<u4")
+        return b"".join(self._bytes(ids[start:start + CACHE]) for start in range(0, len(ids), CACHE))
+
+    def _bytes(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        ends = lengths.cumsum()
+        places = np.repeat(self.starts[ids] - ends + lengths, lengths)
+        places += np.arange(len(places))
+        return self.content[places].tobytes()
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -201,8 +239,8 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_column: str = "ids") -> Data
     ranks = shared_file(docs, rank_file)
 
     def make() -> Callable:
-        tokens = {i: token for token, i in read_ranks(ranks.value).items()}
-        return lambda rows: [[decode(ids or b"", tokens) for ids in rows]]
+        decode = ByteDecoder(read_ranks(ranks.value)).decode
+        return lambda rows: [[decode(ids or b"") for ids in rows]]
 
     return computed(docs, ids_column, make, decoded="binary")
 

@@ -52,10 +52,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document, with the text that they decode to."""
+    """Token ids of every document, with the text that they decode to.
+
+    The ids are written before they are decoded, so that a task never needs
+    two Python processes, each with the vocabulary in its memory.
+    """
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
     encoded = bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks).drop("text")
-    return bpe.decode_ids(encoded, ranks).select(
+    return bpe.decode_ids(stored(encoded, "ids"), ranks).select(
         "doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         F.col("decoded").cast("string").alias("text"))
 

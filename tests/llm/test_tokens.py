@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from tripforge.llm import bpe, token_counts
 from tripforge.llm.queries import vocabulary
+from tripforge.llm.shared import once_each
 
 PIECES = ["a", "b", "ab", "th", "the", "ing", "e", "X", " ", "  ", "\n", "\t", "\x1d", "\u00a0", "é", "é", "漢字", "İ", "Σ", "😀", "\x00",
           "'", "'s", "\"", "1", "23", "!!", "--", "=", "aaaa", "<|endoftext|>"]
@@ -50,6 +51,12 @@ def test_a_full_cache_changes_nothing(texts):
     bpe.byte_encoder.cache_clear()
 
 
+def test_copies_are_encoded_once():
+    seen = []
+    assert once_each(lambda text: seen.append(text) or len(text or ""))(["ab", "ab", None, "c", None, "ab"]) == [2, 2, 0, 1, 0, 2]
+    assert len(seen) == 3
+
+
 def test_counts_equal_the_library(texts, monkeypatch):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)

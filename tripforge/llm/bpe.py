@@ -23,7 +23,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tripforge.llm.shared import computed
+from tripforge.llm.shared import computed, once_each
 
 #: Contractions, words, numbers and other signs, each with a space before it, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -229,7 +229,8 @@ def encode_texts(docs: DataFrame, rank_file: str, text_column: str = "text") ->
 
     def make() -> Callable:
         encode = byte_encoder(ranks.value).encode
-        return lambda texts: [[encode(text or "") for text in texts]]
+        encoded = once_each(lambda text: encode(text or ""))
+        return lambda texts: [encoded(texts)]
 
     return computed(docs, text_column, make, ids="binary")
 
@@ -240,7 +241,8 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_column: str = "ids") -> Data
 
     def make() -> Callable:
         decode = ByteDecoder(read_ranks(ranks.value)).decode
-        return lambda rows: [[decode(ids or b"") for ids in rows]]
+        decoded = once_each(lambda ids: decode(ids or b""))
+        return lambda rows: [decoded(rows)]
 
     return computed(docs, ids_column, make, decoded="binary")
 

@@ -96,6 +96,14 @@ def computed(df: DataFrame, column: str, make: Callable[[], Callable], **fields:
     return df.mapInArrow(run, schema)
 
 
+def once_each(work: Callable) -> Callable:
+    """Work on a list of values, but only once on equal ones: copies of a text often lie next to each other."""
+    def run(values: list) -> list:
+        known = {value: work(value) for value in set(values)}
+        return [known[value] for value in values]
+    return run
+
+
 def learnable(id_column: Column) -> Column:
     """Whether a row may be learned from: true for about three quarters of all ids.
 

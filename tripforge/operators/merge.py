@@ -1,10 +1,12 @@
 """Incremental maintenance of Parquet tables: watermarks and upserts.
 
-Plain Parquet has no MERGE, so an upsert is a DataFrame plan: the target rows
-of the touched partitions whose key the batch does not carry, plus the batch,
-written back with dynamic partition overwrite.  Only the partitions a batch
-touches are read and rewritten; every trip key contains the pickup time, so a
-trip never moves between partitions.  One writer per table is assumed.
+Plain Parquet has no MERGE, so an upsert looks up which keys of the batch the
+table already holds, shuffling keys only.  Partitions that hold some are
+written back without these rows and with the batch's, by dynamic partition
+overwrite; to all others the batch is appended.  Rows that stay are copied
+from file to file and never shuffled while few are replaced.  Every trip key
+contains the pickup time, so a trip never moves between partitions.  One
+writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -15,7 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.functions import null_safe_join_condition
-from tripforge.sources.tables import read_if_exists, write_table
+from tripforge.sources.tables import balanced, read_if_exists, write_partitions
+
+#: Replaced keys that every executor can hold; more are matched by a shuffle of the partitions that hold them.
+FEW = 1_000_000
 
 
 def high_watermark(target: DataFrame | None, column: str):
@@ -44,13 +49,14 @@ def partition_filter(column: str, values: Sequence) -> Column:
     return cond
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str,
-           partition_by: str, columns: Sequence[str], touched: Sequence | None = None) -> int:
+def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str, partition_by: str, columns: Sequence[str],
+           touched: Sequence | None = None, balance: bool = True) -> int:
     """Replace matching rows whole, insert new ones, delete nothing.
 
     ``batch`` must be unique on ``key`` and carry ``partition_by``; ``touched``
-    are its partitions, if they are known already.  Returns
-    the number of partitions rewritten (0 when the batch is empty).
+    are its partitions, if they are known already.  A batch that is read from
+    files laid out by the same partitions needs no ``balance``.  Returns
+    the number of partitions that got rows (0 when the batch is empty).
     """
     batch = batch.select(*columns, partition_by)
     # The touched partitions are calendar months: a short list whatever the
@@ -59,14 +65,28 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str,
         touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
     if not touched:
         return 0
+    if balance:
+        batch = balanced(batch, partition_by)
     target = read_if_exists(spark, path)
     if target is None:
-        merged = batch
-    else:
-        current = target.where(partition_filter(partition_by, touched)).select(*columns, partition_by)
-        survivors = current.join(batch.select(key), on=key, how="left_anti")
-        merged = survivors.unionByName(batch)
-    write_table(merged, path, partition_by=partition_by)
+        write_partitions(batch, path, partition_by)
+        return len(touched)
+    current = target.where(partition_filter(partition_by, touched)).select(*columns, partition_by)
+    replaced = batch.select(key, partition_by).join(current.select(key), on=key).persist()
+    try:
+        counts = dict(replaced.groupBy(partition_by).count().collect())
+        if counts:
+            stale = replaced.select(key)
+            if sum(counts.values()) <= FEW:
+                stale = F.broadcast(stale)
+            rewritten = partition_filter(partition_by, list(counts))
+            kept = current.where(rewritten).join(stale, on=key, how="left_anti")
+            write_partitions(kept.unionByName(batch.where(rewritten)), path, partition_by)
+    finally:
+        replaced.unpersist()
+    others = [value for value in touched if value not in counts]
+    if others:
+        write_partitions(batch.where(partition_filter(partition_by, others)), path, partition_by, append=True)
     return len(touched)
 
 

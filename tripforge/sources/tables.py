@@ -67,27 +67,40 @@ def read_if_exists(spark: SparkSession, path: str, **options) -> DataFrame | Non
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the table at ``path``, or, when partitioned, only the partitions in ``df``.
+    """Replace the table at ``path``, or, when partitioned, only the partitions in ``df``."""
+    if partition_by:
+        write_partitions(balanced(df, partition_by), path, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
+def balanced(df: DataFrame, partition_by: str) -> DataFrame:
+    """Deal rows out by partition: small partitions become one file each, and large ones are split over several tasks."""
+    return df.hint("rebalance", F.col(partition_by))
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: str, append: bool = False) -> None:
+    """Replace the partitions in ``df``, or ``append`` to them.
 
     Dynamic partition overwrite stages the new files and swaps the touched
     partitions at commit, so a table can be rewritten from a plan that reads
-    its own untouched partitions.  Rows are dealt out by partition first: small
-    partitions become one file each, and large ones are split over several tasks.
+    its own untouched partitions.
     """
-    if partition_by:
-        df = df.hint("rebalance", F.col(partition_by))
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
+    writer = df.write.partitionBy(partition_by)
+    if append:
+        writer.mode("append").parquet(path)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 __all__ = [
+    "balanced",
     "layer_path",
     "new_run_dir",
     "read_if_exists",
     "read_table",
     "table_path",
     "work_root",
+    "write_partitions",
     "write_table",
 ]

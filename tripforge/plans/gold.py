@@ -126,7 +126,7 @@ def copy_to_fact(spark: SparkSession, feed: Feed, silver_path: str, fact_path: s
     fact = read_silver(spark, feed, fact_path)
     watermark = high_watermark(fact, INGESTION_AT)
     batch = newer_than(silver, watermark, INGESTION_AT)
-    return upsert(spark, fact_path, batch, feed.id_column, PARTITION, feed.output)
+    return upsert(spark, fact_path, batch, feed.id_column, PARTITION, feed.output, balance=False)
 
 
 def fact_trips(spark: SparkSession, root: str, name: str, run_dir: str) -> DataFrame:

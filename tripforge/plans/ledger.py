@@ -84,7 +84,8 @@ def follow_run(spark: SparkSession, feed: Feed, run_dir: str, entries: DataFrame
     """Bring the feed's gold fact, and for yellow trips the daily summary, up to date with one run."""
     written = written_trips(spark, feed, run_dir, entries).persist()
     try:
-        upsert(spark, layer_path(run_dir, "gold", f"fact_{feed.table}"), written, feed.id_column, PARTITION, feed.output)
+        upsert(spark, layer_path(run_dir, "gold", f"fact_{feed.table}"), written, feed.id_column, PARTITION, feed.output,
+               balance=False)
         if feed.name == "yellow":
             refresh_daily(spark, layer_path(run_dir, "silver", feed.table), layer_path(run_dir, "gold", "fact_yellow_daily"), arrived=written)
     finally:

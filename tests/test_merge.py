@@ -37,3 +37,21 @@ def test_many_replaced_rows_are_matched_by_a_join(spark, tmp_path, monkeypatch):
     for value in (1, 2):
         merge.upsert(spark, path, rows(spark, ("a", value, 1), (f"b{value}", value, 1)), "id", "month", COLUMNS[:2])
     assert sorted(map(tuple, spark.read.parquet(path).select(*COLUMNS).collect())) == [("a", 2, 1), ("b1", 1, 1), ("b2", 2, 1)]
+
+
+def test_keys_are_looked_up_without_a_shuffle_unless_both_sides_are_large(spark, monkeypatch, capsys):
+    target = rows(spark, *((f"a{i}", i, 1) for i in range(9)), ("b1", 1, 2), ("c1", 1, None))
+    batch = rows(spark, ("a3", 0, 1), *((f"b{i}", 0, 2) for i in range(9)), ("c1", 0, None), ("d", 0, 3))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(merge, "FEW", 3)
+    spark.conf.set(threshold, "-1")  # as with tables that are too large for Spark to send by itself
+    try:
+        found = merge.held_rows(target, batch, "id", "month", ["value"])
+        assert sorted(tuple(r) for r in found.collect()) == [("a3", 1, 3), ("b1", 2, 1), ("c1", None, 1)]
+        found.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        monkeypatch.setattr(merge, "FEW", 2)
+        found = merge.held_rows(target, batch, "id", "month", ["value"])
+        assert sorted(tuple(r) for r in found.collect()) == [("a3", 1, 3), ("b1", 2, 1), ("c1", None, 1)]
+    finally:
+        spark.conf.unset(threshold)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.operators.cleaning import clean
-from tripforge.operators.merge import newer_than, partition_filter, upsert
+from tripforge.operators.merge import FEW, held_rows, newer_than, partition_filter, upsert
 from tripforge.plans.gold import refresh_daily
-from tripforge.plans.silver import PARTITION, load_stamps, with_partition
+from tripforge.plans.silver import PARTITION, load_stamps, write_arrivals
 from tripforge.sources.feeds import FEEDS, INGESTION_AT, Feed
 from tripforge.sources.tables import layer_path, new_run_dir, read_if_exists, read_table
 
@@ -39,27 +39,29 @@ def recorded_run(spark: SparkSession, feed: Feed, bronze: DataFrame, run_dir: st
     batch = newer_than(bronze, watermark, INGESTION_AT)
     if upto is not None:
         batch = batch.where(F.col(INGESTION_AT) <= F.lit(upto))
-    cleaned = with_partition(feed, clean(feed, batch)).persist()
+    arrived = write_arrivals(spark, feed, batch, silver_path)
+    # The newest stamp that brought trips.
+    run_at = arrived.agg(F.max(INGESTION_AT)).first()[0]
+    if run_at is None:
+        return None
+    changes_path = f"{changes_root(feed, run_dir)}/_run={round(run_at.timestamp() * 1_000_000)}"
+    replaced = None
     try:
-        # The newest stamp that brought trips, and the few months that these touch.
-        written = cleaned.groupBy(PARTITION).agg(F.max(INGESTION_AT).alias("newest")).collect()
-        if not written:
-            return None
-        run_at, months = max(row.newest for row in written), [row[PARTITION] for row in written]
-        changes_path = f"{changes_root(feed, run_dir)}/_run={round(run_at.timestamp() * 1_000_000)}"
         if read_if_exists(spark, changes_path) is None:
-            new = cleaned.select(feed.id_column, *feed.key, INGESTION_AT, PARTITION)
+            changes = arrived.select(feed.id_column, *feed.key, INGESTION_AT, PARTITION)
             target = read_if_exists(spark, silver_path)
             if target is None:
-                changes = new.withColumn(REPLACED, F.lit(None).cast("timestamp"))
+                changes = changes.withColumn(REPLACED, F.lit(None).cast("timestamp"))
             else:
-                held = target.where(partition_filter(PARTITION, months)).select(
-                    feed.id_column, F.col(INGESTION_AT).alias(REPLACED))
-                changes = new.join(held, on=feed.id_column, how="left")
-            changes.write.parquet(changes_path)
-        upsert(spark, silver_path, cleaned, feed.id_column, PARTITION, feed.output, months)
+                versions = target.withColumnRenamed(INGESTION_AT, REPLACED)
+                replaced = held_rows(versions, arrived, feed.id_column, PARTITION, [REPLACED]).persist()
+                found = replaced.select(feed.id_column, REPLACED)
+                changes = changes.join(F.broadcast(found) if replaced.count() <= FEW else found, on=feed.id_column, how="left")
+            changes.drop(feed.id_column).write.parquet(changes_path)
+        upsert(spark, silver_path, arrived, feed.id_column, PARTITION, feed.output, balance=False, replaced=replaced)
     finally:
-        cleaned.unpersist()
+        if replaced is not None:
+            replaced.unpersist()
     changed = spark.read.parquet(changes_path).groupBy(F.col(PARTITION).cast("date")).agg(
         F.count_if(F.col(REPLACED).isNull()), F.count(REPLACED)).collect()  # one row for each month touched
     rows_read = batch.count()

@@ -7,6 +7,8 @@ runs rewrite only the months a load touches and month filters prune files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,18 @@ def build_silver(spark: SparkSession, root: str, name: str, run_dir: str) -> Dat
     return read_silver(spark, feed, path)
 
 
+def write_arrivals(spark: SparkSession, feed: Feed, batch: DataFrame, path: str) -> DataFrame:
+    """Clean a batch and write it by pickup month into a new folder beside the table at ``path``; returns what was written.
+
+    Later steps read the columns and months that they need from there, and copy
+    trips into tables from file to file.  Nothing reads the folder after the run.
+    """
+    cleaned = with_partition(feed, clean(feed, batch))
+    arrivals = f"{path}_arrivals/{uuid.uuid4().hex[:12]}"
+    write_table(cleaned, arrivals, partition_by=PARTITION)
+    return spark.read.schema(cleaned.schema).parquet(arrivals)
+
+
 def load_stamps(spark: SparkSession, bronze_df: DataFrame) -> list:
     """Distinct load stamps in increasing order: one per monthly load or catch-up file.
 

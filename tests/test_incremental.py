@@ -36,6 +36,17 @@ def test_rerun_without_new_rows_is_a_no_op(spark, sf0001):
     assert _rows(read_silver(spark, feed, path)) == before
 
 
+def test_a_later_run_merges_trips_from_where_it_wrote_them(spark, sf0001):
+    feed = FEEDS["fhv"]
+    path = layer_path(new_run_dir(spark, "t_arrivals"), "silver", feed.table)
+    src = read_table(spark, sf0001, feed.table)
+    first, second = silver.load_stamps(spark, src)[:2]
+    for stamp in (first, second):
+        assert incremental_run(spark, feed, src, path, upto=stamp) > 0
+    arrived = spark.read.parquet(f"{path}_arrivals/*").select(*feed.output)
+    assert _rows(arrived) == _rows(silver.clean(feed, src.where(src.ingestion_at == second)))
+
+
 def test_daily_refresh_equals_full_summary(spark, sf0001):
     refreshed = gold.yellow_daily_refresh(spark, sf0001)
     full = gold.daily_summary(silver.clean_trips(spark, sf0001, "yellow"))

@@ -93,12 +93,11 @@ def incremental_run(spark: SparkSession, feed: Feed, bronze_df: DataFrame, path:
     batch = newer_than(bronze_df, watermark, INGESTION_AT)
     if upto is not None:
         batch = batch.where(F.col(INGESTION_AT) <= F.lit(upto))
-    # Used twice (touched months, then the merge): computed once per run.
-    cleaned = with_partition(feed, clean(feed, batch)).persist()
-    try:
-        return upsert(spark, path, cleaned, feed.id_column, PARTITION, feed.output)
-    finally:
-        cleaned.unpersist()
+    if target is None:
+        write_silver(feed, clean(feed, batch), path)
+        written = read_if_exists(spark, path)
+        return 0 if written is None else written.select(PARTITION).distinct().count()
+    return upsert(spark, path, write_arrivals(spark, feed, batch, path), feed.id_column, PARTITION, feed.output, balance=False)
 
 
 def silver_incremental(spark: SparkSession, root: str, name: str, run_dir: str) -> DataFrame:

@@ -154,3 +154,11 @@ def test_duration_model_beats_median_baseline(spark, sf001):
     mae = np.mean([abs(r[0] - to_s(r[2])) for r in secs])
     base = np.mean([abs(median - to_s(r[2])) for r in secs])
     assert mae <= 0.7 * base, (mae, base)
+
+
+def test_models_read_written_examples_instead_of_cleaning_again(spark, sf001, capsys):
+    trips = clean_trips(spark, sf001, "fhvhv").select("pickup_datetime", "trip_miles")
+    examples = models.write_examples(spark, trips, "t_examples")
+    examples.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert examples.exceptAll(trips).isEmpty() and trips.exceptAll(examples).isEmpty()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripforge.functions import elapsed_seconds
 from tripforge.plans.silver import clean_trips
 from tripforge.sources.feeds import FEEDS
+from tripforge.sources.tables import layer_path, new_run_dir, write_table
 
 HELD_OUT_FROM = dt.datetime(2025, 6, 1)
 HELD_OUT_TO = dt.datetime(2025, 7, 1)
@@ -27,6 +28,16 @@ def _split(df: DataFrame, ts: str, start: dt.datetime, end: dt.datetime):
     return train, test
 
 
+def write_examples(spark: SparkSession, examples: DataFrame, job: str) -> DataFrame:
+    """Write a model's examples once and return them as written.
+
+    Fitting reads its input several times, and each time would clean all trips again.
+    """
+    path = layer_path(new_run_dir(spark, job), "models", "examples")
+    write_table(examples, path)
+    return spark.read.schema(examples.schema).parquet(path)
+
+
 def _fit_predict(train: DataFrame, test: DataFrame, features: list[str], label: str,
                  prediction: str, categorical_bins: int = 300, seed: int = 11) -> DataFrame:
     from pyspark.ml import Pipeline
@@ -70,6 +81,7 @@ def fare_amount_model(spark: SparkSession, root: str) -> DataFrame:
     data = _numeric_features(trips, feats)
     # NaN distances would poison the imputer; treat them as missing.
     data = data.withColumn("x_distance", F.when(~F.isnan("x_distance"), F.col("x_distance")))
+    data = write_examples(spark, data.select(*feed.key, *feats), "fare_amount_model")
     train, test = _split(data, feed.pickup, HELD_OUT_FROM, HELD_OUT_TO)
     scored = _fit_predict(train, test, list(feats), "fare_amount", "predicted_fare")
     return scored.select(*feed.key, F.col("predicted_fare").cast("double"))

@@ -109,6 +109,7 @@ def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
         "x_wait": elapsed_seconds("request_datetime", "pickup_datetime"),
     }
     data = _numeric_features(trips.withColumn("trip_time_s", seconds.cast("double")), feats)
+    data = write_examples(spark, data.select(*feed.key, *feats, "trip_time_s"), "trip_duration_model")
     train, test = _split(data, "pickup_datetime", HELD_OUT_FROM, HELD_OUT_TO)
     scored = _fit_predict(train, test, list(feats), "trip_time_s", "predicted_seconds")
     return scored.select(*feed.key, F.col("predicted_seconds").cast("double"))

@@ -16,7 +16,7 @@ from tripforge.functions import month_start
 from tripforge.operators.cleaning import clean
 from tripforge.operators.merge import high_watermark, newer_than, upsert
 from tripforge.sources.feeds import FEEDS, INGESTION_AT, Feed
-from tripforge.sources.tables import layer_path, new_run_dir, read_if_exists, read_table, write_table
+from tripforge.sources.tables import layer_path, new_run_dir, read_if_exists, read_table, write_partitions
 
 PARTITION = "pickup_month"
 
@@ -45,7 +45,11 @@ def with_partition(feed: Feed, df: DataFrame) -> DataFrame:
 
 
 def write_silver(feed: Feed, df: DataFrame, path: str) -> None:
-    write_table(with_partition(feed, df), path, partition_by=PARTITION)
+    """Write clean trips by pickup month, straight from the tasks that deduplicated them.
+
+    Dealing them out by month first would shuffle every trip a second time.
+    """
+    write_partitions(with_partition(feed, df), path, PARTITION)
 
 
 def read_silver(spark: SparkSession, feed: Feed, path: str) -> DataFrame | None:
@@ -67,10 +71,10 @@ def write_arrivals(spark: SparkSession, feed: Feed, batch: DataFrame, path: str)
     Later steps read the columns and months that they need from there, and copy
     trips into tables from file to file.  Nothing reads the folder after the run.
     """
-    cleaned = with_partition(feed, clean(feed, batch))
+    cleaned = clean(feed, batch)
     arrivals = f"{path}_arrivals/{uuid.uuid4().hex[:12]}"
-    write_table(cleaned, arrivals, partition_by=PARTITION)
-    return spark.read.schema(cleaned.schema).parquet(arrivals)
+    write_silver(feed, cleaned, arrivals)
+    return spark.read.schema(with_partition(feed, cleaned).schema).parquet(arrivals)
 
 
 def load_stamps(spark: SparkSession, bronze_df: DataFrame) -> list:

@@ -84,9 +84,10 @@ def write_partitions(df: DataFrame, path: str, partition_by: str, append: bool =
 
     Dynamic partition overwrite stages the new files and swaps the touched
     partitions at commit, so a table can be rewritten from a plan that reads
-    its own untouched partitions.
+    its own untouched partitions.  Trip ids are hex digits, which Zstandard
+    halves and Spark's default codec leaves as they are.
     """
-    writer = df.write.partitionBy(partition_by)
+    writer = df.write.partitionBy(partition_by).option("compression", "zstd")
     if append:
         writer.mode("append").parquet(path)
     else:

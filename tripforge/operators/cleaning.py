@@ -67,5 +67,7 @@ def clean(feed: Feed, bronze: DataFrame) -> DataFrame:
     labelled = label_rows(feed, bronze)
     kept = labelled.where(feed.kept())
     present = [c for c in feed.output if c in kept.columns]
-    deduped = deduplicate(kept, feed.key, newest_first(present, feed.key))
+    # Rows are sorted by the key, so its most selective part comes first: few comparisons need the others.
+    key = sorted(feed.key, key=lambda c: c != feed.pickup)
+    deduped = deduplicate(kept, key, newest_first(present, key))
     return finish(feed, deduped)

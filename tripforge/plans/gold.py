@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.functions import elapsed_seconds, month_start, pickup_date, surrogate_key
-from tripforge.operators.merge import high_watermark, newer_than, semi_join_null_safe, upsert
+from tripforge.operators.merge import FEW, count_by, high_watermark, newer_than, partition_filter, semi_join_null_safe, upsert
 from tripforge.plans.silver import (
     PARTITION,
     clean_trips,
@@ -98,19 +98,17 @@ def refresh_daily(spark: SparkSession, silver_path: str, summary_path: str, arri
 
 def _recompute_groups(spark: SparkSession, silver_path: str, summary_path: str, groups: DataFrame) -> int:
     # Calendar months touched: a short list, used to prune the silver scan.
-    months = [r[0] for r in groups.select(PARTITION).distinct().collect()]
+    months = count_by(groups, PARTITION)
     if not months:
         return 0
-    present = [m for m in months if m is not None]
-    month_filter = F.col(PARTITION).isin(present) if present else F.lit(False)
-    if any(m is None for m in months):
-        month_filter = month_filter | F.col(PARTITION).isNull()
-    candidates = spark.read.parquet(silver_path).where(month_filter).withColumns({
+    candidates = spark.read.parquet(silver_path).where(partition_filter(PARTITION, list(months))).withColumns({
         "_day": pickup_date("tpep_pickup_datetime"),
         "_zone": F.col("PULocationID"),
         "_vendor": F.col("VendorID"),
     })
-    affected = semi_join_null_safe(candidates, groups, ["_day", "_zone", "_vendor"])
+    # Groups are bounded by days, zones and vendors: sending them to the trips spares a shuffle of whole months.
+    sent = F.broadcast(groups) if sum(months.values()) <= FEW else groups
+    affected = semi_join_null_safe(candidates, sent, ["_day", "_zone", "_vendor"])
     recomputed = daily_summary(affected).withColumn(PARTITION, month_start("pickup_date")).persist()
     try:
         return upsert(spark, summary_path, recomputed, "daily_zone_vendor_key", PARTITION, SUMMARY_COLUMNS)

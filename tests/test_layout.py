@@ -30,7 +30,8 @@ def test_clean_trips_are_shuffled_once_and_sorted_by_pickup_first(spark, monkeyp
     written, write = [], silver.write_partitions
     monkeypatch.setattr(silver, "write_partitions", lambda df, *rest: (written.append(df), write(df, *rest)))
     path = layer_path(new_run_dir(spark, "t_layout"), "silver", FEED.table)
-    arrived = silver.write_arrivals(spark, FEED, _trips(spark, FEED, 24), path)
+    silver.write_silver(FEED, silver.clean(FEED, _trips(spark, FEED, 24)), path)
+    arrived = spark.read.parquet(path)
     plan = _plan(written[0])
     assert plan.count("Exchange") == 1 and f"Sort [{FEED.pickup}#" in plan
     assert arrived.count() == 24

@@ -16,7 +16,7 @@ from tripforge.functions import month_start
 from tripforge.operators.cleaning import clean
 from tripforge.operators.merge import high_watermark, newer_than, upsert
 from tripforge.sources.feeds import FEEDS, INGESTION_AT, Feed
-from tripforge.sources.tables import layer_path, new_run_dir, read_if_exists, read_table, write_partitions
+from tripforge.sources.tables import layer_path, new_run_dir, read_if_exists, read_table, write_partitions, write_table
 
 PARTITION = "pickup_month"
 
@@ -71,10 +71,10 @@ def write_arrivals(spark: SparkSession, feed: Feed, batch: DataFrame, path: str)
     Later steps read the columns and months that they need from there, and copy
     trips into tables from file to file.  Nothing reads the folder after the run.
     """
-    cleaned = clean(feed, batch)
+    cleaned = with_partition(feed, clean(feed, batch))
     arrivals = f"{path}_arrivals/{uuid.uuid4().hex[:12]}"
-    write_silver(feed, cleaned, arrivals)
-    return spark.read.schema(with_partition(feed, cleaned).schema).parquet(arrivals)
+    write_table(cleaned, arrivals, partition_by=PARTITION)
+    return spark.read.schema(cleaned.schema).parquet(arrivals)
 
 
 def load_stamps(spark: SparkSession, bronze_df: DataFrame) -> list:
